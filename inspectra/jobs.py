@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.functions.text import feed_day, to_double, to_smallint
-from inspectra.operators import cleaning, model
-from inspectra.plans import dashboard
+from inspectra.operators import cleaning, incremental, model, store
+from inspectra.plans import dashboard, insights
+from inspectra.session import new_work_dir
+from inspectra.sources import api_pages, csv_files
 from inspectra.schema import FEED_COLUMNS
 from inspectra.tables import Tables, spread
 
@@ -250,3 +252,195 @@ def latest_grade_map_local(spark: SparkSession, base: str) -> DataFrame:
     """The map as stored values give it, undated visits winning the pick."""
     t = Tables(spark, base)
     return dashboard.latest_grade_map(t.inspections, t.restaurants, local=True)
+
+
+# ---------------------------------------------------------------------------
+# Store deltas and integrity
+# ---------------------------------------------------------------------------
+
+
+def new_restaurants(spark: SparkSession, base: str) -> DataFrame:
+    """Feed establishments the store does not hold yet."""
+    t = Tables(spark, base)
+    return store.new_restaurants(_feed(spark, base), t.restaurants).select("camis", "dba", "boro", "phone")
+
+
+def new_violation_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Feed violation codes absent from the stored code list."""
+    t = Tables(spark, base)
+    return store.new_violation_codes(_feed(spark, base), t.violations)
+
+
+def new_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Feed visits whose normalised key is not stored yet."""
+    t = Tables(spark, base)
+    return store.new_visits(_feed(spark, base), t.inspections)
+
+
+def resolve_inspection_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Stored visit ids of the feed's complete visit keys."""
+    t = Tables(spark, base)
+    return store.resolve_inspection_ids(_feed(spark, base), t.inspections)
+
+
+def new_citations(spark: SparkSession, base: str) -> DataFrame:
+    """Feed citations of stored visits that the store does not hold yet."""
+    t = Tables(spark, base)
+    return store.new_citations(_feed(spark, base), t.inspections, t.inspection_violations)
+
+
+def integrity_report(spark: SparkSession, base: str) -> DataFrame:
+    """Failures per key, not-null, uniqueness and reference rule of the store."""
+    t = Tables(spark, base)
+    return store.integrity_report(t.restaurants, t.violations, t.inspections, t.inspection_violations)
+
+
+# ---------------------------------------------------------------------------
+# Incremental bookkeeping and file listings
+# ---------------------------------------------------------------------------
+
+# The clock of the stored listing and ledger: the run these tables describe.
+LISTING_TIME = "2026-01-02T06:00:00Z"
+LISTING_DAY = "2026-01-02"
+
+
+def high_water_mark(spark: SparkSession, base: str) -> DataFrame:
+    """Latest stored publication date with the load and fetch fallbacks."""
+    return incremental.high_water_mark(Tables(spark, base).inspections)
+
+
+def incremental_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Feed rows published strictly after the once-read load cursor."""
+    t = Tables(spark, base)
+    cursor = incremental.read_cursor(t.inspections)
+    return incremental.incremental_filter(_feed(spark, base), cursor).select("_seq", "_file")
+
+
+def pending_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Fetch windows from the cursor to the listing day that the ledger lacks."""
+    t = Tables(spark, base)
+    return incremental.pending_windows(t.inspections, t.fetch_ledger, LISTING_DAY)
+
+
+def list_csv_files(spark: SparkSession, base: str) -> DataFrame:
+    """Stored objects of each bucket whose names end in .csv."""
+    return incremental.list_csv_files(Tables(spark, base).bucket_objects)
+
+
+def recent_files(spark: SparkSession, base: str) -> DataFrame:
+    """Raw CSV files created or updated within 23 hours of the listing time."""
+    return incremental.recent_files(Tables(spark, base).bucket_objects, LISTING_TIME)
+
+
+def unprocessed_files(spark: SparkSession, base: str) -> DataFrame:
+    """Raw CSV files without a clean file of the same name."""
+    return incremental.unprocessed_files(Tables(spark, base).bucket_objects)
+
+
+# ---------------------------------------------------------------------------
+# API pages
+# ---------------------------------------------------------------------------
+
+
+def json_records_scan(spark: SparkSession, base: str) -> DataFrame:
+    """One row per record of every successful API page."""
+    return api_pages.json_records_scan(Tables(spark, base).api_pages)
+
+
+# ---------------------------------------------------------------------------
+# Analytics
+# ---------------------------------------------------------------------------
+
+
+def restaurant_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Visits, scored visits, rounded mean score and latest date per establishment."""
+    return insights.restaurant_rollup(Tables(spark, base).inspections)
+
+
+def restaurant_density(spark: SparkSession, base: str) -> DataFrame:
+    """Establishments and mean visit score per neighbourhood code."""
+    t = Tables(spark, base)
+    return insights.restaurant_density(t.restaurants, t.inspections)
+
+
+def density_score_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation across neighbourhoods of establishment count and mean score."""
+    return insights.density_score_correlation(restaurant_density(spark, base))
+
+
+def score_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Scored visits per five-point bucket."""
+    return insights.score_histogram(Tables(spark, base).inspections)
+
+
+def geo_score_cells(spark: SparkSession, base: str) -> DataFrame:
+    """0.01-degree map cells with 20 or more scored visits and their mean score."""
+    t = Tables(spark, base)
+    return insights.geo_score_cells(t.restaurants, t.inspections)
+
+
+def filtered_score_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly mean score of initial cycle inspections of pizza places."""
+    t = Tables(spark, base)
+    return insights.filtered_score_trend(
+        t.inspections, t.restaurants, types=["Cycle / Initial Inspection"], cuisines=["Pizza"]
+    )
+
+
+def last_updated(spark: SparkSession, base: str) -> DataFrame:
+    """Time of the latest stored change."""
+    t = Tables(spark, base)
+    return insights.last_updated(t.restaurants, t.violations, t.inspections, t.inspection_violations)
+
+
+def grade_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """How often a grade follows another at consecutive graded visits."""
+    return insights.grade_transitions(Tables(spark, base).inspections)
+
+
+def repeat_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Codes cited at consecutive visits of the same establishment."""
+    t = Tables(spark, base)
+    return insights.repeat_violations(t.inspections, t.inspection_violations)
+
+
+def violation_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
+    """Visits citing each pair of different codes together."""
+    return insights.violation_cooccurrence(Tables(spark, base).inspection_violations)
+
+
+def critical_visit_share(spark: SparkSession, base: str) -> DataFrame:
+    """Visits and visits with a critical citation per month and borough."""
+    t = Tables(spark, base)
+    return insights.critical_visit_share(t.inspections, t.restaurants, t.inspection_violations, t.violations)
+
+
+def score_quantiles_by_borough(spark: SparkSession, base: str) -> DataFrame:
+    """Score quartiles per borough."""
+    t = Tables(spark, base)
+    return insights.score_quantiles_by_borough(t.inspections, t.restaurants)
+
+
+def publication_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median, 90th and 99th percentile of publication lag per visit year."""
+    return insights.publication_lag_quantiles(_feed(spark, base))
+
+
+def monthly_restaurants_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct establishments inspected per month."""
+    return insights.monthly_restaurants_approx(_feed(spark, base))
+
+
+def fetch_window_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Land the API pages as raw window CSVs plus ledger entries; return the landed records."""
+    work = new_work_dir(spark, "fetch")
+    return api_pages.land_windows(
+        Tables(spark, base).api_pages, f"{work}/raw", f"{work}/fetch_ledger", LISTING_TIME
+    )
+
+
+def window_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Write the raw feed as one header CSV per window file and read every file back by header."""
+    root = f"{new_work_dir(spark, 'windows')}/raw"
+    csv_files.write_window_csv(_feed(spark, base), root)
+    return csv_files.read_window_csv(spark, root)
