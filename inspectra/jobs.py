@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.functions.text import feed_day, to_double, to_smallint
-from inspectra.operators import cleaning, incremental, model, store
-from inspectra.plans import dashboard, insights
+from inspectra.operators import cleaning, incremental, loading, model, runs, store
+from inspectra.plans import clusters, dashboard, forecast, insights
 from inspectra.session import new_work_dir
-from inspectra.sources import api_pages, csv_files
-from inspectra.schema import FEED_COLUMNS
+from inspectra.sources import api_pages, csv_files, replica
+from inspectra.sources.store import Store
+from inspectra.streaming import feed_stream
+from inspectra.schema import FEED_COLUMNS, STORE_TABLES
 from inspectra.tables import Tables, spread
 
 
@@ -444,3 +446,114 @@ def window_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     root = f"{new_work_dir(spark, 'windows')}/raw"
     csv_files.write_window_csv(_feed(spark, base), root)
     return csv_files.read_window_csv(spark, root)
+
+
+def restaurant_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Establishments with the smallest camis of their phone / tax-lot component."""
+    return clusters.restaurant_clusters(Tables(spark, base).restaurants)
+
+
+def next_grade_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast next letter grade per restaurant from its latest graded visit."""
+    t = Tables(spark, base)
+    return forecast.next_grade_forecast(t.inspections, t.inspection_violations, t.restaurants, t.violations)
+
+
+# ---------------------------------------------------------------------------
+# Pipelines: runs that write files, a store, a replica or stream sinks
+# ---------------------------------------------------------------------------
+
+# Load-time stamp used for rows appended by the pipeline jobs.
+LOAD_TIME = LISTING_TIME
+
+
+def _land_raw(spark: SparkSession, base: str, work: str) -> str:
+    """The raw bucket of one run: each window of the feed as a header CSV."""
+    root = f"{work}/raw"
+    csv_files.write_window_csv(_feed(spark, base), root)
+    return root
+
+
+def clean_raw_files(spark: SparkSession, base: str) -> DataFrame:
+    """Clean every raw window without a clean file yet; report each file's outcome."""
+    work = new_work_dir(spark, "clean")
+    raw_root = _land_raw(spark, base, work)
+    pending = incremental.unprocessed_files(Tables(spark, base).bucket_objects)
+    report = runs.clean_raw_files(spark, raw_root, f"{work}/clean", pending=pending)
+    written = csv_files.read_window_csv(spark, f"{work}/clean").groupBy(F.col("_file").alias("file")).agg(
+        F.count(F.lit(1)).alias("clean_rows")
+    )
+    return report.join(pending.select(F.col("name").alias("file")), "file", "left_semi").join(
+        written, "file", "left"
+    ).select("file", "status", "error", F.col("rows").alias("raw_rows"), F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"))
+
+
+def file_run_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per raw window file: cleaned or failed with its error, then totals."""
+    work = new_work_dir(spark, "report")
+    raw_root = _land_raw(spark, base, work)
+    return runs.report_with_totals(runs.raw_file_report(spark, raw_root))
+
+
+def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Rows removed by the key, duplicate and cursor rules in one clean-and-load run."""
+    t = Tables(spark, base)
+    return runs.cleaning_audit(_feed(spark, base), incremental.read_cursor(t.inspections))
+
+
+def _store_from(spark: SparkSession, base: str, work: str) -> Store:
+    t = Tables(spark, base)
+    store = Store(spark, f"{work}/store")
+    store.initialise({name: getattr(t, name) for name in STORE_TABLES})
+    return store
+
+
+def load_store_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Clean the feed and load rows newer than the cursor into a copy of the store."""
+    store = _store_from(spark, base, new_work_dir(spark, "load"))
+    result = loading.clean_and_load(store, _feed(spark, base), LOAD_TIME)
+    return loading.load_report(spark, result)
+
+
+def incremental_daily_run(spark: SparkSession, base: str) -> DataFrame:
+    """Stream new raw windows into a copy of the store, twice: the second run adds nothing.
+
+    Returns per table the rows held after the first run and after the rerun.
+    """
+    work = new_work_dir(spark, "daily")
+    store = _store_from(spark, base, work)
+    feed_stream.land_windows_parquet(_feed(spark, base), f"{work}/landing")
+    feed_stream.run_daily(spark, f"{work}/landing", f"{work}/checkpoint", store, LOAD_TIME)
+    first = {name: df.count() for name, df in store.tables().items()}
+    feed_stream.run_daily(spark, f"{work}/landing", f"{work}/checkpoint", store, LOAD_TIME)
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("after_rerun")).select(
+            F.lit(name).alias("table_name"), F.lit(first[name]).cast("long").alias("after_first_run"), "after_rerun"
+        )
+        for name, df in store.tables().items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def snapshot_sync(spark: SparkSession, base: str) -> DataFrame:
+    """Copy the four store tables to a replica and raise its ready flag after the last copy."""
+    t = Tables(spark, base)
+    root = f"{new_work_dir(spark, 'replica')}/replica"
+    return replica.snapshot_sync(spark, {name: getattr(t, name) for name in STORE_TABLES}, root)
+
+
+def streaming_citation_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Citations per code over the feed read as a stream of window files."""
+    work = new_work_dir(spark, "counts")
+    feed_stream.land_windows_parquet(_feed(spark, base), f"{work}/landing")
+    return feed_stream.run_citation_counts(spark, f"{work}/landing", f"{work}/checkpoint", f"{work}/out")
+
+
+def streaming_feed_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct feed row once across all window files, as its first (_seq, _file)."""
+    work = new_work_dir(spark, "dedup")
+    feed_stream.land_windows_parquet(_feed(spark, base), f"{work}/landing")
+    return feed_stream.run_feed_dedup(spark, f"{work}/landing", f"{work}/checkpoint", f"{work}/out")

@@ -61,12 +61,7 @@ def write_window_csv(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = df.select(*columns, seq_col, file_col)
     ordered = out.repartitionByRange(n, file_col, seq_col).sortWithinPartitions(file_col, seq_col)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        ordered.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(file_col).csv(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**WRITE_OPTIONS).partitionBy(file_col).csv(root)
 
 
 def window_csv_schema(columns: Sequence[str] = FEED_COLUMNS, seq_col: str = SEQ_COL, file_col: str = FILE_COL):
