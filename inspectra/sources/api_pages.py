@@ -22,9 +22,11 @@ RECORDS_SCHEMA = T.ArrayType(RAW_RECORD_SCHEMA)
 def json_records(pages: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """One row per record of every page body: ``keep`` columns, position, the 27 feed columns.
 
-    Bodies that are not JSON arrays (error objects, junk) give no rows.
+    Bodies that are not JSON arrays (error objects, junk) give no rows;
+    the array check matters because ``from_json`` with an array schema would
+    wrap a lone object into a one-element array.
     """
-    parsed = pages.select(
+    parsed = pages.filter(F.json_array_length("body").isNotNull()).select(
         *keep, F.from_json("body", RECORDS_SCHEMA, {"mode": "PERMISSIVE"}).alias("_records")
     )
     exploded = parsed.select(*keep, F.posexplode("_records").alias("position", "_r"))
