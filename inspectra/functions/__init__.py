@@ -5,7 +5,7 @@ from inspectra.functions.text import (
     blank_to,
     collapse_ws,
     feed_day,
-    feed_timestamp,
+    feed_date_text,
     is_blank,
     is_number,
     normalized_date_text,
@@ -21,7 +21,7 @@ __all__ = [
     "blank_to",
     "collapse_ws",
     "feed_day",
-    "feed_timestamp",
+    "feed_date_text",
     "is_blank",
     "is_number",
     "mean_1dp",

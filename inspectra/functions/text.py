@@ -50,9 +50,21 @@ def strip_ws(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
+def spaces_only(c: str | Column) -> Column:
+    """Every white-space character turned into an ASCII space (a per-character map, no regex)."""
+    others = WS_CHARS.replace(" ", "")
+    return F.translate(_col(c), others, " " * len(others))
+
+
+def squeeze_spaces(c: str | Column) -> Column:
+    """Runs of ASCII spaces collapsed to one; the regex runs only where a run exists."""
+    c = _col(c)
+    return F.when(F.instr(c, "  ") > 0, F.regexp_replace(c, " {2,}", " ")).otherwise(c)
+
+
 def collapse_ws(c: str | Column) -> Column:
     """Collapse each white-space run to one space and trim both ends."""
-    return F.trim(F.regexp_replace(_col(c), WS_RUN, " "))
+    return F.trim(squeeze_spaces(spaces_only(c)))
 
 
 def trim_spaces(c: str | Column) -> Column:
@@ -103,29 +115,27 @@ def feed_day(c: str | Column) -> Column:
     ).when(c.rlike(US_DAY), F.try_to_date(c, "M/d/yyyy"))
 
 
-def feed_timestamp(c: str | Column) -> Column:
-    """A readable feed date text as a timestamp without time zone, else NULL.
+def feed_date_text(c: str | Column) -> Column:
+    """A readable feed date as text ``yyyy-MM-dd HH:mm:ss``, else NULL.
 
     Readable is yyyy-MM-dd, optionally followed by T or a space and
-    HH:mm:ss with an optional fraction (dropped), or M/d/yyyy.
+    HH:mm:ss with an optional fraction (dropped), or M/d/yyyy; impossible
+    days and times are unreadable.  The text is assembled from the matched
+    parts, so the session time zone never shifts a wall-clock time.
     """
     c = _col(c)
     day = F.regexp_extract(c, ISO_DATETIME, 1)
     time = F.regexp_extract(c, ISO_DATETIME, 3)
-    iso = F.try_to_timestamp(
-        F.concat(day, F.lit(" "), F.when(time == "", F.lit("00:00:00")).otherwise(time)),
-        F.lit("yyyy-MM-dd HH:mm:ss"),
-    )
-    us = F.try_to_timestamp(c, F.lit("M/d/yyyy"))
-    return F.when(c.rlike(ISO_DATETIME), iso.cast("timestamp_ntz")).when(
-        c.rlike(US_DAY), us.cast("timestamp_ntz")
-    )
+    iso = F.concat(day, F.lit(" "), F.when(time == "", F.lit("00:00:00")).otherwise(time))
+    iso_ok = c.rlike(ISO_DATETIME) & F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    us = F.try_to_date(c, "M/d/yyyy")
+    us_text = F.concat(F.date_format(us, "yyyy-MM-dd"), F.lit(" 00:00:00"))
+    return F.when(iso_ok, iso).when(c.rlike(US_DAY) & us.isNotNull(), us_text)
 
 
 def normalized_date_text(c: str | Column) -> Column:
     """Readable dates as ``yyyy-MM-dd HH:mm:ss``; unreadable text stays as it was."""
-    ts = feed_timestamp(c)
-    return F.when(ts.isNotNull(), F.date_format(ts, "yyyy-MM-dd HH:mm:ss")).otherwise(_col(c))
+    return F.coalesce(feed_date_text(c), _col(c))
 
 
 def type_key(c: str | Column) -> Column:

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inspectra.functions.text import (
+    spaces_only,
+    squeeze_spaces,
     collapse_ws,
-    feed_timestamp,
+    feed_date_text,
     is_number,
     normalized_date_text,
     strip_ws,
@@ -95,9 +97,13 @@ def normalize_nulls(
     """
     cols = _string_columns(df, columns)
     token_list = list(tokens)
-    return _replace(
-        df, {c: F.when(~F.lower(strip_ws(c)).isin(token_list), F.col(c)) for c in cols}
-    )
+    longest = max(len(t) for t in token_list)
+
+    def keep(c: str):
+        s = strip_ws(c)
+        return ~((F.length(s) <= longest) & F.lower(s).isin(token_list))
+
+    return _replace(df, {c: F.when(keep(c), F.col(c)) for c in cols})
 
 
 def strip_whitespace(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -231,15 +237,13 @@ def validate_types(
 ) -> DataFrame:
     """Drop rows with non-numeric integer or float text or a grade longer than one character.
 
-    Date columns are coerced to timestamps (unreadable ones to NULL, rows
-    kept); text columns never cause a drop.  The layout must have 27 data
-    columns.
+    Date columns are coerced to validated ``yyyy-MM-dd HH:mm:ss`` text
+    (unreadable ones to NULL, rows kept); text columns never cause a drop.
+    The layout must have 27 data columns.
     """
     check_layout(df)
     kept = df.filter(type_check(df, integer_columns, float_columns, grade))
-    return _replace(
-        kept, {c: feed_timestamp(c) for c in date_columns if dict(kept.dtypes).get(c) == "string"}
-    )
+    return _replace(kept, {c: feed_date_text(c) for c in date_columns if dict(kept.dtypes).get(c) == "string"})
 
 
 def rejected_rows(df: DataFrame, **kwargs) -> DataFrame:
@@ -303,11 +307,58 @@ CLEANING_STEPS: tuple[Callable[[DataFrame], DataFrame], ...] = (
 )
 
 
+def clean_text(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS, columns: Iterable[str] | None = None) -> DataFrame:
+    """``normalize_nulls``, ``strip_whitespace`` and ``normalize_whitespace`` fused per column.
+
+    Stripping first makes the three one expression: NULL for a token, else
+    the stripped value with inner white-space runs collapsed.  One trim and
+    one regular expression per value instead of three passes.
+    """
+    cols = _string_columns(df, columns)
+    token_list = list(tokens)
+
+    longest = max(len(t) for t in token_list)
+
+    def fused(c: str):
+        s = strip_ws(c)
+        token = (F.length(s) <= longest) & F.lower(s).isin(token_list)
+        return F.when(~token, squeeze_spaces(spaces_only(s)))
+
+    out = _replace(df, {c: fused(c) for c in cols})
+    renamed = [n.strip() for n in out.columns]
+    return out.toDF(*renamed) if renamed != out.columns else out
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Compute each column of ``df`` once, before any later filter.
+
+    Catalyst pushes a filter below a projection by substituting the
+    projected expressions into it, so a filter on cleaned columns would
+    recompute their cleaning next to the projection that computes it again.
+    A generator is not crossed by filters on its output: passing the row
+    through ``inline`` of a one-element array keeps the cleaning in one
+    place.  Rows and values are unchanged.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+_FUSED = (normalize_nulls, strip_whitespace, normalize_whitespace)
+
+
 def clean_pipeline(
     df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]] = CLEANING_STEPS
 ) -> DataFrame:
-    """Apply the cleaning steps in order; the result keeps ``_file`` and ``_seq``."""
+    """Apply the cleaning steps in order; the result keeps ``_file`` and ``_seq``.
+
+    With the standard steps, the three text steps run fused and the rows
+    are evaluated once before the first filtering step.
+    """
+    steps = list(steps)
+    if tuple(steps[1:4]) == _FUSED:
+        steps = [steps[0], clean_text, *steps[4:]]
     for step in steps:
+        if step is validate_types:
+            df = evaluate_once(df)
         df = df.transform(step)
     return df
 

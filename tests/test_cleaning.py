@@ -103,9 +103,7 @@ def test_dates_parse_infer_validate_chain(spark):
     df = feed_rows(spark, rows)
     out = df.transform(cleaning.parse_dates).transform(cleaning.infer_dates).transform(cleaning.validate_types)
     got = [(r["inspection_date"], r["grade_date"]) for r in out.orderBy("_seq").collect()]
-    import datetime as dt
-
-    day = dt.datetime(2024, 3, 5)
+    day = "2024-03-05 00:00:00"
     assert got == [(day, day), (day, day), (None, day), (None, None)]
 
 
@@ -232,3 +230,14 @@ def test_normalize_whitespace_is_idempotent(spark, sf001):
     assert once.exceptAll(twice).count() == 0
     bad = once.filter(F.exists(F.array(*FEED_COLUMNS), lambda c: c.startswith(" ") | c.endswith(" ") | c.contains("  ")))
     assert bad.count() == 0
+
+
+def test_fused_pipeline_equals_the_steps_one_by_one(spark, odd_dir):
+    from inspectra.tables import read_table
+
+    feed = read_table(spark, odd_dir, "inspection_feed")
+    fused = cleaning.clean_pipeline(feed)
+    stepwise = feed
+    for step in cleaning.CLEANING_STEPS:
+        stepwise = step(stepwise)
+    assert fused.exceptAll(stepwise).count() == 0 and stepwise.exceptAll(fused).count() == 0
