@@ -179,3 +179,36 @@ def test_daily_run_rerun_adds_nothing(spark, sf0001):
     first = {t: df.count() for t, df in s.tables().items()}
     feed_stream.run_daily(spark, f"{work}/landing", f"{work}/ck", s, "2026-01-02T06:00:00Z", files_per_batch=10)
     assert {t: df.count() for t, df in s.tables().items()} == first
+
+
+def test_rest_source_pages_windows_and_reports_failures(spark):
+    import os
+
+    from inspectra.sources import rest
+
+    root = scratch() + "/responses"
+    # Recorded responses made up for the test: window one has 3 records over
+    # two pages of 2, window two has no recorded response (a failure).
+    w1 = "2024-01-01_2024-01-02.csv"
+    os.makedirs(f"{root}/{w1}")
+    with open(f"{root}/{w1}/0.json", "w") as fh:
+        json.dump([{"camis": "1", "dba": "A"}, {"camis": "2", "extra": "x"}], fh)
+    with open(f"{root}/{w1}/2.json", "w") as fh:
+        json.dump([{"camis": "3", "score": 7}], fh)
+    rest.register(spark)
+    df = (
+        spark.read.format("inspection_api")
+        .option("transport", "files")
+        .option("path", root)
+        .option("start", "2024-01-01")
+        .option("end", "2024-01-04")
+        .option("days", "2")
+        .option("page_size", "2")
+        .option("delay", "0")
+        .load()
+    )
+    rows = df.collect()
+    ok = sorted((r["window_name"], r["page_offset"], r["position"], r["camis"], r["score"]) for r in rows if r["error"] is None)
+    assert ok == [(w1, 0, 0, "1", None), (w1, 0, 1, "2", None), (w1, 2, 0, "3", "7")]
+    failed = [r["window_name"] for r in rows if r["error"] is not None]
+    assert failed == ["2024-01-03_2024-01-04.csv"]
