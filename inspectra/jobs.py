@@ -557,3 +557,14 @@ def streaming_feed_dedup(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "dedup")
     feed_stream.land_windows_parquet(_feed(spark, base), f"{work}/landing")
     return feed_stream.run_feed_dedup(spark, f"{work}/landing", f"{work}/checkpoint", f"{work}/out")
+
+
+def inspection_type_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Visits and mean score per month and inspection type."""
+    return insights.inspection_type_mix(Tables(spark, base).inspections)
+
+
+def yearly_grade_a_share(spark: SparkSession, base: str) -> DataFrame:
+    """Share of graded visits graded A per year and borough."""
+    t = Tables(spark, base)
+    return insights.yearly_grade_a_share(t.inspections, t.restaurants)

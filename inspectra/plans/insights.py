@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inspectra.functions.numeric import mean_1dp
+from inspectra.functions.numeric import mean_1dp, percent_1dp
 from inspectra.functions.text import blank_to, feed_day
 from inspectra.operators.sequence import consecutive_pairs
 from inspectra.schema import KNOWN_GRADES
@@ -308,3 +308,35 @@ def monthly_restaurants_approx(feed: DataFrame, relative_error: float = 0.01) ->
         .agg(F.approx_count_distinct("camis", rsd=relative_error).cast("long").alias("restaurants"))
         .orderBy("month")
     )
+
+
+def inspection_type_mix(inspections: DataFrame) -> DataFrame:
+    """Per month and trimmed inspection type (Unknown when blank): visits and rounded mean score."""
+    v = inspections.filter(F.col("inspection_date").isNotNull())
+    g = v.groupBy(
+        F.trunc("inspection_date", "month").alias("month"), blank_to("inspection_type", "Unknown").alias("inspection_type")
+    ).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count("score").alias("scored_visits"),
+        F.sum(F.col("score").cast("long")).alias("_sum"),
+    )
+    return g.select(
+        "month", "inspection_type", "visits", "scored_visits", mean_1dp(F.col("_sum"), F.col("scored_visits")).alias("avg_score")
+    ).orderBy("month", "inspection_type")
+
+
+def yearly_grade_a_share(inspections: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Per visit year and trimmed borough: visits with a known grade, A grades and their percentage."""
+    g = F.upper(F.trim("grade"))
+    v = inspections.filter(F.col("inspection_date").isNotNull() & g.isin(list(KNOWN_GRADES)))
+    per = v.groupBy("camis", F.year("inspection_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(g == "A").alias("_a")
+    )
+    r = restaurants.select("camis", blank_to("boro", "Unknown").alias("boro"))
+    out = per.join(r, "camis").groupBy("year", "boro").agg(
+        F.sum("_n").cast("long").alias("graded_visits"), F.sum("_a").cast("long").alias("grade_a_visits")
+    )
+    return out.select(
+        "year", "boro", "graded_visits", "grade_a_visits",
+        percent_1dp(F.col("grade_a_visits"), F.col("graded_visits")).alias("pct_grade_a"),
+    ).orderBy("year", "boro")

@@ -115,6 +115,7 @@ def test_infer_grades(spark):
 
 
 def test_clean_phone(spark):
+    # Made-up numbers in the fictional 555 range.
     df = one_col(spark, ["(212) 555-0100", "+1 212 555 0100", "__________", "2125550100.0", "555-0199", None, "0125550100"], "phone")
     assert col_values(cleaning.clean_phone(df), "phone") == ["2125550100", None, None, None, None, None, "0125550100"]
 
