@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from inspectra.functions.text import feed_day
 from inspectra.operators import cleaning
 from inspectra.schema import FEED_COLUMNS, FILE_COL, SEQ_COL
 from inspectra.sources.csv_files import READ_OPTIONS, read_window_csv, write_window_csv
@@ -109,19 +110,22 @@ def cleaning_audit(feed: DataFrame, cursor: dt.date) -> DataFrame:
     """Rows removed by the missing-key rule, the within-file duplicate rule and the cursor filter.
 
     One row per rule with the rows it saw and the rows it removed, in
-    pipeline order (the cursor filter applies to the cleaned rows).
+    pipeline order (the cursor filter applies to the cleaned rows).  All
+    three come from one aggregate over the within-file duplicate groups:
+    a group's size counts its rows, a NULL key removes the whole group, and
+    each surviving group is one deduplicated row.
     """
     checked = cleaning.before_key_check(feed)
-    keyed = cleaning.drop_nulls(checked)
-    deduped = cleaning.remove_duplicates(keyed)
-    a = checked.agg(
-        F.count(F.lit(1)).alias("n0"), F.count_if(F.col("camis").isNull() | F.col("dba").isNull()).alias("r1")
+    data = [c for c in checked.columns if c not in (FILE_COL, SEQ_COL)]
+    groups = checked.groupBy(FILE_COL, *data).agg(F.count(F.lit(1)).alias("_c"))
+    missing = F.col("camis").isNull() | F.col("dba").isNull()
+    stale = ~F.coalesce(feed_day("record_date") > F.lit(cursor), F.lit(False))
+    j = groups.agg(
+        F.sum("_c").alias("n0"),
+        F.coalesce(F.sum(F.when(missing, F.col("_c"))), F.lit(0)).alias("r1"),
+        F.count_if(~missing).alias("n2"),
+        F.count_if(~missing & stale).alias("r3"),
     )
-    d = deduped.agg(
-        F.count(F.lit(1)).alias("n2"),
-        F.count_if(~F.coalesce(F.to_date("record_date") > F.lit(cursor), F.lit(False))).alias("r3"),
-    )
-    j = a.crossJoin(d)
     return j.select(
         F.inline(
             F.array(
@@ -135,4 +139,3 @@ def cleaning_audit(feed: DataFrame, cursor: dt.date) -> DataFrame:
             )
         )
     )
-
