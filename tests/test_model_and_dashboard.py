@@ -252,3 +252,64 @@ def test_forecast_beats_repeating_the_grade_on_held_out_visits(spark, sf001):
     assert row["test_pairs"] > 100
     assert row["accuracy"] >= row["repeat_accuracy"]
     assert row["accuracy"] >= row["majority_accuracy"] - 0.05
+
+
+def test_integrity_report_counts_each_rule(spark):
+    from inspectra.schema import INSPECTION_VIOLATIONS_SCHEMA, VIOLATIONS_SCHEMA
+
+    r = restaurants(spark, [{"camis": "1"}, {"camis": "1"}, {"camis": "2"}])
+    v = spark.createDataFrame([("04L", "d", "Critical", None)], VIOLATIONS_SCHEMA)
+    i = visits(
+        spark,
+        [
+            {"id": 1, "camis": "1", "inspection_date": D(2024, 1, 1), "inspection_type": "t", "score": -2},
+            {"id": 1, "camis": "9", "inspection_date": D(2024, 1, 1), "inspection_type": "t"},
+            {"id": 3, "camis": "9", "inspection_date": D(2024, 1, 1), "inspection_type": "t"},
+            {"id": 4, "camis": "2", "inspection_date": None, "inspection_type": "t"},
+            {"id": 5, "camis": "2", "inspection_date": None, "inspection_type": "t"},
+        ],
+    )
+    iv = spark.createDataFrame(
+        [(1, 1, "04L", None), (2, 1, "04L", None), (2, 7, "99X", None), (4, None, None, None)],
+        INSPECTION_VIOLATIONS_SCHEMA,
+    )
+    got = {(x[0], x[1]): x[2] for x in store.integrity_report(r, v, i, iv).collect()}
+    assert len(got) == 12
+    assert got[("restaurants", "pk_unique")] == 2
+    assert got[("inspections", "pk_unique")] == 2
+    assert got[("inspections", "camis_reference")] == 2
+    assert got[("inspections", "visit_unique")] == 2
+    assert got[("inspections", "score_negative")] == 1
+    assert got[("inspection_violations", "pk_unique")] == 2
+    assert got[("inspection_violations", "inspection_id_not_null")] == 1
+    assert got[("inspection_violations", "inspection_reference")] == 1
+    assert got[("inspection_violations", "code_reference")] == 1
+    assert got[("inspection_violations", "pair_unique")] == 2
+    assert got[("violations", "pk_unique")] == 0 and got[("inspections", "camis_not_null")] == 0
+
+
+def test_file_listings(spark):
+    ts = dt.datetime
+    objects = spark.createDataFrame(
+        [
+            ("raw", "a.csv", ts(2026, 1, 1, 7, 0), None, 1),
+            ("raw", "b.csv", None, ts(2026, 1, 1, 6, 59), 1),
+            ("raw", "c.csv", None, None, 1),
+            ("raw", "d.CSV", ts(2026, 1, 2, 5, 0), None, 1),
+            ("raw", "x/e.csv", ts(2026, 1, 2, 5, 0), None, 1),
+            ("clean", "a.csv", ts(2026, 1, 2, 5, 0), None, 1),
+        ],
+        "bucket string, name string, created_at timestamp, updated_at timestamp, size_bytes long",
+    )
+    recent = sorted(x[0] for x in incremental.recent_files(objects, "2026-01-02T06:00:00Z").collect())
+    assert recent == ["a.csv", "x/e.csv"]
+    pending = sorted(x[0] for x in incremental.unprocessed_files(objects).collect())
+    assert pending == ["b.csv", "c.csv", "x/e.csv"]
+    assert incremental.list_csv_files(objects).count() == 5
+
+
+def test_pending_windows_skip_the_ledger(spark):
+    i = visits(spark, [{"record_date": D(2025, 10, 1)}])
+    ledger = spark.createDataFrame([("2025-10-01_2025-12-29.csv",)], "name string")
+    out = [tuple(x) for x in incremental.pending_windows(i, ledger, "2026-01-02").collect()]
+    assert out == [(D(2025, 12, 30), D(2026, 1, 2), "2025-12-30_2026-01-02.csv")]
