@@ -1,4 +1,5 @@
 -- Offending rows per store rule.
+SELECT table_name, rule, CAST(failures AS BIGINT) AS failures FROM (
 SELECT 'restaurants' AS table_name, 'pk_unique' AS rule,
        (SELECT coalesce(sum(n), 0) FROM (SELECT camis, count(*) AS n FROM restaurants GROUP BY camis)
         WHERE camis IS NULL OR n > 1) AS failures
@@ -34,3 +35,4 @@ UNION ALL SELECT 'inspection_violations', 'pair_unique',
           SELECT count(*) AS n FROM inspection_violations
           WHERE inspection_id IS NOT NULL AND violation_code IS NOT NULL
           GROUP BY inspection_id, violation_code) WHERE n > 1)
+)

@@ -212,3 +212,21 @@ def test_rest_source_pages_windows_and_reports_failures(spark):
     assert ok == [(w1, 0, 0, "1", None), (w1, 0, 1, "2", None), (w1, 2, 0, "3", "7")]
     failed = [r["window_name"] for r in rows if r["error"] is not None]
     assert failed == ["2024-01-03_2024-01-04.csv"]
+
+
+def test_catalog_tables_and_parameterised_sql(spark, sf0001):
+    from inspectra.sources import catalog
+
+    root = scratch() + "/catalog"
+    names = catalog.create_tables(spark, root, database="inspectra_test")
+    assert {"restaurants", "violations", "inspections", "inspection_violations"} <= set(names)
+    assert catalog.create_tables(spark, root, database="inspectra_test") == names
+    t = Tables(spark, sf0001)
+    df = catalog.run_query(
+        spark,
+        "SELECT count(*) AS n FROM r WHERE trim(boro) IN (SELECT explode(:boros)) AND camis > :low",
+        {"boros": F.array(F.lit("Queens"), F.lit("QUEENS")), "low": "0"},
+        {"r": t.restaurants},
+    )
+    expected = t.restaurants.filter(F.trim("boro").isin(["Queens", "QUEENS"]) & (F.col("camis") > "0")).count()
+    assert df.first()["n"] == expected
