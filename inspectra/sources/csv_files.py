@@ -84,3 +84,50 @@ def read_window_csv(
     return df.select(
         file_col, seq_col, *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns]
     )
+
+
+MAX_HEADER_COLUMNS = 256
+
+
+def file_headers(spark: SparkSession, root: str, width: int = MAX_HEADER_COLUMNS) -> DataFrame:
+    """Each CSV file under ``root`` with its header (the file's first record) as an array.
+
+    One scan reads every file unsplit (multi-line records), numbering rows in
+    file order; the header is the row with the smallest number per file.
+    """
+    cols = [f"c{i}" for i in range(width)]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
+    opts = {k: v for k, v in READ_OPTIONS.items() if k not in ("header", "enforceSchema", "mode")}
+    raw = (
+        spark.read.options(**opts)
+        .option("header", "false")
+        .option("mode", "PERMISSIVE")
+        .schema(schema)
+        .csv(root)
+        .select(F.col("_metadata.file_path").alias("path"), F.array(*cols).alias("_cells"), F.monotonically_increasing_id().alias("_row"))
+    )
+    first = raw.groupBy("path").agg(F.min_by("_cells", "_row").alias("_cells"))
+    return first.select("path", F.filter("_cells", lambda x: x.isNotNull()).alias("header"))
+
+
+def read_csv_by_header(spark: SparkSession, root: str, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """Read raw CSVs whose headers may differ in column set and order, binding columns by name.
+
+    Files are grouped by distinct header (a handful of layouts, however many
+    files); each group is read with its own header as schema, and the groups
+    are unioned by name.  Columns a file lacks are NULL; an empty field is
+    NULL.  Every value stays text.
+    """
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in file_headers(spark, root).collect():
+        groups.setdefault(tuple(row["header"]), []).append(row["path"])
+    opts = {k: v for k, v in READ_OPTIONS.items() if k not in ("enforceSchema", "mode")}
+    out = None
+    for header, paths in sorted(groups.items()):
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        part = spark.read.options(**opts).option("enforceSchema", "true").schema(schema).csv(paths)
+        part = part.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in header])
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    if out is None:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    return out

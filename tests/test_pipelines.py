@@ -230,3 +230,19 @@ def test_catalog_tables_and_parameterised_sql(spark, sf0001):
     )
     expected = t.restaurants.filter(F.trim("boro").isin(["Queens", "QUEENS"]) & (F.col("camis") > "0")).count()
     assert df.first()["n"] == expected
+
+
+def test_csv_files_are_read_by_header_name(spark):
+    import os
+
+    root = scratch() + "/mixed"
+    os.makedirs(root)
+    # Two made-up raw files whose columns come in different orders and sets.
+    with open(f"{root}/one.csv", "w") as fh:
+        fh.write('camis,dba,boro\n1,"A, Inc",QUEENS\n2,,BRONX\n')
+    with open(f"{root}/two.csv", "w") as fh:
+        fh.write('boro,camis,grade\nBROOKLYN,3,A\n')
+    got = sorted(
+        (r["camis"], r["dba"], r["boro"], r["grade"]) for r in csv_files.read_csv_by_header(spark, root).collect()
+    )
+    assert got == [("1", "A, Inc", "QUEENS", None), ("2", None, "BRONX", None), ("3", None, "BROOKLYN", "A")]
