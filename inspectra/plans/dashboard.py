@@ -241,16 +241,19 @@ def _citation_counts(
 ) -> DataFrame:
     """Citations per code of dated visits of (listed) establishments.
 
-    Semi joins only test existence, so no citation is duplicated, and the
-    count per code is pre-aggregated before any join with code details.
+    Citations meet their visit on the visit id (unique, so no hot key), are
+    counted per (establishment, code) with a map-side partial aggregate, and
+    only then tested against the establishments: a busy establishment
+    reaches that semi join as one row per code.
     """
     r = _restaurants_in(restaurants, boroughs, exact=local).select("camis")
-    visits = _dated(inspections, start, end).select("id", "camis").join(r, "camis", "left_semi")
+    visits = _dated(inspections, start, end).select(F.col("id").alias("inspection_id"), "camis")
     cites = inspection_violations.select("inspection_id", "violation_code")
     if not local:
         cites = cites.filter(F.col("violation_code").isNotNull())
-    cites = cites.join(visits.select(F.col("id").alias("inspection_id")), "inspection_id", "left_semi")
-    return cites.groupBy("violation_code").agg(F.count(F.lit(1)).alias("citations"))
+    per = cites.join(visits, "inspection_id").groupBy("camis", "violation_code").agg(F.count(F.lit(1)).alias("_n"))
+    kept = per.join(r, "camis", "left_semi")
+    return kept.groupBy("violation_code").agg(F.sum("_n").cast("long").alias("citations"))
 
 
 def top_violations(
