@@ -81,5 +81,13 @@ def land_windows(pages: DataFrame, raw_root: str, ledger_path: str, completed_at
     done = successful_windows(pages).select(
         F.col("window_name").alias("name"), F.lit(completed_at).cast("timestamp").alias("completed_at")
     )
+    spark = pages.sparkSession
+    try:
+        held = spark.read.parquet(ledger_path).select("name")
+        done = done.join(held, "name", "left_anti")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    # Only windows not yet recorded are appended, so a rerun keeps names unique.
     done.write.mode("append").parquet(ledger_path)
     return records

@@ -246,3 +246,15 @@ def test_csv_files_are_read_by_header_name(spark):
         (r["camis"], r["dba"], r["boro"], r["grade"]) for r in csv_files.read_csv_by_header(spark, root).collect()
     )
     assert got == [("1", "A, Inc", "QUEENS", None), ("2", None, "BRONX", None), ("3", None, "BROOKLYN", "A")]
+
+
+def test_landing_twice_keeps_ledger_names_unique(spark):
+    pages = spark.createDataFrame(
+        [(1, "w.csv", 0, 2, 200, json.dumps([{"camis": "1"}]))],
+        "request_id long, window_name string, page_offset long, page_limit int, http_status int, body string",
+    )
+    work = scratch()
+    for _ in range(2):
+        api_pages.land_windows(pages, f"{work}/raw", f"{work}/ledger", "2026-01-02T06:00:00Z")
+    assert [r["name"] for r in spark.read.parquet(f"{work}/ledger").collect()] == ["w.csv"]
+    assert csv_files.read_window_csv(spark, f"{work}/raw").count() == 1
