@@ -162,4 +162,10 @@ def title_words(c: str | Column) -> Column:
         )
         return F.regexp_replace(joined, "'S$", "'s")
 
-    return F.array_join(F.transform(words, fix_word), " ")
+    slow = F.array_join(F.transform(words, fix_word), " ")
+    # Pure-ASCII text without apostrophes needs none of the piece handling:
+    # code-generated ``initcap`` over the collapsed words gives the same
+    # result there, so only the remaining values take the slow path.
+    c = _col(c)
+    fast = (F.instr(c, "'") == 0) & (F.length(c) == F.octet_length(c))
+    return F.when(fast, F.initcap(collapse_ws(c))).otherwise(slow)
