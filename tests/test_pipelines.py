@@ -258,3 +258,53 @@ def test_landing_twice_keeps_ledger_names_unique(spark):
         api_pages.land_windows(pages, f"{work}/raw", f"{work}/ledger", "2026-01-02T06:00:00Z")
     assert [r["name"] for r in spark.read.parquet(f"{work}/ledger").collect()] == ["w.csv"]
     assert csv_files.read_window_csv(spark, f"{work}/raw").count() == 1
+
+
+def test_clean_raw_files_equals_the_pipeline_on_pending_windows(spark, sf0001):
+    feed = read_table(spark, sf0001, "inspection_feed")
+    files = sorted(r[0] for r in feed.select("_file").distinct().collect())
+    pending = spark.createDataFrame([(f,) for f in files[::2]], "name string")
+    work = scratch()
+    csv_files.write_window_csv(feed, f"{work}/raw")
+    runs.clean_raw_files(spark, f"{work}/raw", f"{work}/clean", pending=pending)
+    got = csv_files.read_window_csv(spark, f"{work}/clean")
+    # Brute force: clean the pending windows' rows directly; values as text, "" read back as NULL.
+    want = cleaning.clean_pipeline(feed.filter(F.col("_file").isin(files[::2])))
+    want = want.select("_file", "_seq", *[F.when(F.col(c).cast("string") != "", F.col(c).cast("string")).alias(c) for c in FEED_COLUMNS])
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_cleaning_audit_matches_step_by_step_counts(spark, sf0001):
+    import datetime as dt
+
+    from inspectra.functions.text import feed_day
+
+    feed = read_table(spark, sf0001, "inspection_feed")
+    cursor = dt.date(2022, 1, 1)
+    got = {r["rule"]: (r["rows_in"], r["rows_removed"]) for r in runs.cleaning_audit(feed, cursor).collect()}
+    checked = cleaning.before_key_check(feed)
+    keyed = cleaning.drop_nulls(checked)
+    deduped = cleaning.remove_duplicates(keyed)
+    kept = deduped.filter(feed_day("record_date") > F.lit(cursor))
+    n0, n1, n2, n3 = checked.count(), keyed.count(), deduped.count(), kept.count()
+    assert got == {
+        "drop_nulls": (n0, n0 - n1),
+        "remove_duplicates": (n1, n1 - n2),
+        "incremental_filter": (n2, n2 - n3),
+    }
+
+
+def test_typed_batch_types_codes_and_rejects(spark):
+    rows = [
+        {"score": "12", "community_board": "003", "census_tract": "007600.0", "bbl": "1000000001", "zipcode": "01234",
+         "latitude": "40.7", "record_date": "2024-07-01 06:00:00"},
+        {"score": "12.5"},
+    ]
+    clean = cleaning.normalize_coords(feed_of(spark, rows))
+    typed = loading.typed_batch(clean).orderBy("_seq").collect()
+    first = typed[0]
+    assert (first["score"], first["community_board"], first["census_tract"], first["bbl"], first["zipcode"]) == (
+        12, "3", "7600", "1000000001", "01234"
+    )
+    assert str(first["latitude"]) == "40.7000000" and str(first["record_date"]) == "2024-07-01"
+    assert [t["_reject"] for t in typed] == [False, True]
