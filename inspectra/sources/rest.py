@@ -1,8 +1,9 @@
 """A Spark data source that pages inspection records out of a REST API, one window per partition.
 
 ``spark.read.format("inspection_api")`` plans one input partition per date
-window, so executors fetch windows in parallel (cap the parallelism with
-``max_windows_in_flight`` to respect the API's rate limit).  Each task
+window, so executors fetch windows in parallel; ``max_windows_in_flight``
+groups the windows into at most that many partitions, each fetching its
+windows one after another, to respect the API's rate limit.  Each task
 pages through its window with limit/offset requests, ordered by date and
 establishment, and stops at an empty or short page.  A request that fails
 does not fail the job: the window yields a single row carrying the error,
@@ -15,7 +16,8 @@ which is how the source is tested without a network.
 
 Options: ``url`` or ``path``, ``start``, ``end`` (inclusive days), ``days``
 (window length, default 90), ``page_size`` (default 1000), ``delay`` (seconds
-between pages, default 0.5), ``timeout`` (seconds, default 30), ``transport``.
+between pages, default 0.5), ``timeout`` (seconds, default 30), ``transport``,
+``max_windows_in_flight``.
 """
 
 from __future__ import annotations
@@ -58,30 +60,32 @@ def windows(start: dt.date, end: dt.date, days: int) -> list[tuple[dt.date, dt.d
 
 
 class WindowPartition(InputPartition):
-    def __init__(self, start: str, end: str):
-        super().__init__((start, end))
-        self.start = start
-        self.end = end
+    """One or more windows fetched in turn by one task."""
 
-    @property
-    def name(self) -> str:
-        return f"{self.start}_{self.end}.csv"
+    def __init__(self, windows: list[tuple[str, str]]):
+        super().__init__(tuple(windows))
+        self.windows = list(windows)
 
 
-def _fetch_http(options: dict, part: WindowPartition, offset: int, limit: int) -> list:
+def window_name(start: str, end: str) -> str:
+    return f"{start}_{end}.csv"
+
+
+def _fetch_http(options: dict, part: tuple[str, str], offset: int, limit: int) -> list:
     from urllib.parse import urlencode
     from urllib.request import urlopen
 
-    where = f"{DATE_FIELD} between '{part.start}T00:00:00' and '{part.end}T23:59:59'"
+    start, end = part
+    where = f"{DATE_FIELD} between '{start}T00:00:00' and '{end}T23:59:59'"
     query = urlencode({"$where": where, "$order": f"{DATE_FIELD}, camis", "$limit": limit, "$offset": offset})
     with urlopen(f"{options['url']}?{query}", timeout=float(options.get("timeout", 30))) as resp:
         return json.loads(resp.read().decode("utf-8"))
 
 
-def _fetch_files(options: dict, part: WindowPartition, offset: int, limit: int) -> list:
+def _fetch_files(options: dict, part: tuple[str, str], offset: int, limit: int) -> list:
     import os
 
-    path = os.path.join(options["path"], part.name, f"{offset}.json")
+    path = os.path.join(options["path"], window_name(*part), f"{offset}.json")
     if not os.path.exists(path):
         raise OSError(f"no response recorded at {path}")
     with open(path, encoding="utf-8") as fh:
@@ -99,24 +103,32 @@ class InspectionApiReader(DataSourceReader):
         start = dt.date.fromisoformat(self.options["start"])
         end = dt.date.fromisoformat(self.options["end"])
         days = int(self.options.get("days", 90))
-        return [WindowPartition(s.isoformat(), e.isoformat()) for s, e in windows(start, end, days)]
+        spans = [(s.isoformat(), e.isoformat()) for s, e in windows(start, end, days)]
+        cap = int(self.options.get("max_windows_in_flight", 0)) or len(spans) or 1
+        groups = [spans[i::cap] for i in range(min(cap, len(spans)))]
+        return [WindowPartition(g) for g in groups]
 
     def read(self, partition: WindowPartition) -> Iterator[tuple]:
+        for span in partition.windows:
+            yield from self._read_window(span)
+
+    def _read_window(self, span: tuple[str, str]) -> Iterator[tuple]:
         fetch = TRANSPORTS[self.options.get("transport", "http")]
         limit = int(self.options.get("page_size", 1000))
         delay = float(self.options.get("delay", 0.5))
+        name = window_name(*span)
         offset = 0
         while True:
             try:
-                page = fetch(self.options, partition, offset, limit)
+                page = fetch(self.options, span, offset, limit)
                 if not isinstance(page, list):
                     raise ValueError(f"page at offset {offset} is not a list of records")
             except Exception as exc:
-                yield (partition.name, offset, None, f"{type(exc).__name__}: {exc}", *([None] * len(FEED_COLUMNS)))
+                yield (name, offset, None, f"{type(exc).__name__}: {exc}", *([None] * len(FEED_COLUMNS)))
                 return
             for i, rec in enumerate(page):
                 values = [None if rec.get(c) is None else str(rec.get(c)) for c in FEED_COLUMNS]
-                yield (partition.name, offset, i, None, *values)
+                yield (name, offset, i, None, *values)
             if len(page) < limit:
                 return
             offset += limit

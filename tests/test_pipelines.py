@@ -208,6 +208,11 @@ def test_rest_source_pages_windows_and_reports_failures(spark):
         .load()
     )
     rows = df.collect()
+    capped = df.sparkSession.read.format("inspection_api").options(
+        transport="files", path=root, start="2024-01-01", end="2024-01-04", days="2", page_size="2", delay="0",
+        max_windows_in_flight="1",
+    ).load()
+    assert capped.rdd.getNumPartitions() == 1 and sorted(map(tuple, capped.collect())) == sorted(map(tuple, rows))
     ok = sorted((r["window_name"], r["page_offset"], r["position"], r["camis"], r["score"]) for r in rows if r["error"] is None)
     assert ok == [(w1, 0, 0, "1", None), (w1, 0, 1, "2", None), (w1, 2, 0, "3", "7")]
     failed = [r["window_name"] for r in rows if r["error"] is not None]
