@@ -14,6 +14,11 @@ the API's query parameters; ``files`` reads recorded responses from
 ``<path>/<window name>/<offset>.json`` and treats a missing file as an error,
 which is how the source is tested without a network.
 
+A filter on ``window_name`` (equality or ``IN``, e.g. the pending windows)
+is pushed into the source, so only those windows are requested; ``register``
+turns on ``spark.sql.python.filterPushdown.enabled``, which a source that
+accepts filters requires.
+
 Options: ``url`` or ``path``, ``start``, ``end`` (inclusive days), ``days``
 (window length, default 90), ``page_size`` (default 1000), ``delay`` (seconds
 between pages, default 0.5), ``timeout`` (seconds, default 30), ``transport``,
@@ -27,7 +32,7 @@ import json
 import time
 from collections.abc import Iterator
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from inspectra.schema import FEED_COLUMNS
@@ -98,15 +103,27 @@ TRANSPORTS = {"http": _fetch_http, "files": _fetch_files}
 class InspectionApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
+        self.only: set[str] | None = None
+
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        """Take equality and IN filters on ``window_name``; hand every other filter back."""
+        for f in filters:
+            if isinstance(f, (EqualTo, In)) and tuple(f.attribute) == ("window_name",):
+                names = {f.value} if isinstance(f, EqualTo) else set(f.value)
+                self.only = names if self.only is None else self.only & names
+            else:
+                yield f
 
     def partitions(self) -> list[WindowPartition]:
         start = dt.date.fromisoformat(self.options["start"])
         end = dt.date.fromisoformat(self.options["end"])
         days = int(self.options.get("days", 90))
         spans = [(s.isoformat(), e.isoformat()) for s, e in windows(start, end, days)]
+        if self.only is not None:
+            spans = [w for w in spans if window_name(*w) in self.only]
         cap = int(self.options.get("max_windows_in_flight", 0)) or len(spans) or 1
         groups = [spans[i::cap] for i in range(min(cap, len(spans)))]
-        return [WindowPartition(g) for g in groups]
+        return [WindowPartition(g) for g in groups] or [WindowPartition([])]
 
     def read(self, partition: WindowPartition) -> Iterator[tuple]:
         for span in partition.windows:
@@ -151,5 +168,10 @@ class InspectionApiSource(DataSource):
 
 
 def register(spark) -> None:
-    """Make ``spark.read.format("inspection_api")`` available in this session."""
+    """Make ``spark.read.format("inspection_api")`` available in this session.
+
+    Also enables filter pushdown for Python data sources in the session,
+    which Spark requires of a source that accepts filters.
+    """
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(InspectionApiSource)

@@ -217,6 +217,10 @@ def test_rest_source_pages_windows_and_reports_failures(spark):
     assert ok == [(w1, 0, 0, "1", None), (w1, 0, 1, "2", None), (w1, 2, 0, "3", "7")]
     failed = [r["window_name"] for r in rows if r["error"] is not None]
     assert failed == ["2024-01-03_2024-01-04.csv"]
+    narrowed = df.filter(F.col("window_name").isin([w1]))
+    assert df.rdd.getNumPartitions() == 2 and narrowed.rdd.getNumPartitions() == 1
+    only = narrowed.select("window_name", "error").collect()
+    assert {tuple(r) for r in only} == {(w1, None)}
 
 
 def test_catalog_tables_and_parameterised_sql(spark, sf0001):
