@@ -317,3 +317,33 @@ def test_typed_batch_types_codes_and_rejects(spark):
     )
     assert str(first["latitude"]) == "40.7000000" and str(first["record_date"]) == "2024-07-01"
     assert [t["_reject"] for t in typed] == [False, True]
+
+
+def test_fetch_pending_lands_successes_and_keeps_failures_pending(spark):
+    import datetime as dt
+    import os
+
+    from inspectra.sources.fetch import fetch_pending
+
+    root = scratch() + "/responses"
+    # Made-up recorded responses: one window with a record, one empty, one missing (fails).
+    full, empty = "2024-01-01_2024-01-02.csv", "2024-01-03_2024-01-04.csv"
+    for name, body in ((full, [{"camis": "1", "dba": "A"}]), (empty, [])):
+        os.makedirs(f"{root}/{name}")
+        with open(f"{root}/{name}/0.json", "w") as fh:
+            json.dump(body, fh)
+    D = dt.date
+    pending = spark.createDataFrame(
+        [(D(2024, 1, 1), D(2024, 1, 2), full), (D(2024, 1, 3), D(2024, 1, 4), empty), (D(2024, 1, 5), D(2024, 1, 6), "2024-01-05_2024-01-06.csv")],
+        "window_start date, window_end date, name string",
+    )
+    work = scratch()
+    report = fetch_pending(
+        spark, pending, {"transport": "files", "path": root, "page_size": "10", "delay": "0"},
+        f"{work}/raw", f"{work}/ledger", "2026-01-02T06:00:00Z", days=2,
+    )
+    got = {r["name"]: (r["status"], r["records"]) for r in report.collect()}
+    assert got == {full: ("ok", 1), empty: ("ok", 0), "2024-01-05_2024-01-06.csv": ("failed", 0)}
+    assert sorted(r["name"] for r in spark.read.parquet(f"{work}/ledger").collect()) == [full, empty]
+    landed = csv_files.read_window_csv(spark, f"{work}/raw").collect()
+    assert [(r["_file"], r["camis"], r["dba"]) for r in landed] == [(full, "1", "A")]
