@@ -2,11 +2,13 @@
 
 ``base`` is a folder holding the stored Parquet tables (``inspection_feed``,
 ``api_pages``, ``bucket_objects``, ``fetch_ledger`` and the four store
-tables).  Each job reads what it needs and returns a lazy DataFrame built
-from the operators in ``inspectra.operators``, ``inspectra.plans``,
-``inspectra.sources`` and ``inspectra.streaming``; nothing is collected.
-Jobs that write files (CSV windows, a store, a replica, stream sinks) write
-them under a fresh folder inside the cluster's shared checkpoint folder.
+tables).  Each job reads what it needs and returns a DataFrame built from
+the operators in ``inspectra.operators``, ``inspectra.plans``,
+``inspectra.sources`` and ``inspectra.streaming``.  Query jobs are lazy; at
+most a scalar such as the load cursor reaches the driver while planning.
+Jobs that write (CSV windows, a store, a replica, stream sinks) do their
+writing when called, under a fresh folder inside the cluster's shared
+checkpoint folder, and return a DataFrame over what they wrote.
 """
 
 from __future__ import annotations

@@ -59,3 +59,12 @@ def test_scans_read_only_needed_columns(spark, sf0001):
         if "FileScan parquet" in line and "ReadSchema" in line:
             schema = line.split("ReadSchema: ")[1]
             assert schema.count(":") <= 3, schema
+
+
+@pytest.mark.parametrize(
+    "name", ["build_restaurants", "build_inspections", "new_visits", "latest_grade_map", "score_by_borough", "top_violations"]
+)
+def test_first_row_picks_and_rollups_use_aggregates_not_windows(spark, sf0001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    assert "Window" not in text.replace("WindowGroupLimit", ""), name
+    assert "partial_" in text, name
