@@ -313,3 +313,19 @@ def test_pending_windows_skip_the_ledger(spark):
     ledger = spark.createDataFrame([("2025-10-01_2025-12-29.csv",)], "name string")
     out = [tuple(x) for x in incremental.pending_windows(i, ledger, "2026-01-02").collect()]
     assert out == [(D(2025, 12, 30), D(2026, 1, 2), "2025-12-30_2026-01-02.csv")]
+
+
+def test_files_to_clean_modes(spark):
+    ts = dt.datetime
+    objects = spark.createDataFrame(
+        [
+            ("raw", "old.csv", ts(2025, 1, 1), None, 1),
+            ("raw", "new.csv", ts(2026, 1, 2, 1, 0), None, 1),
+            ("raw", "done.csv", ts(2026, 1, 2, 1, 0), None, 1),
+            ("clean", "done.csv", ts(2026, 1, 2, 2, 0), None, 1),
+        ],
+        "bucket string, name string, created_at timestamp, updated_at timestamp, size_bytes long",
+    )
+    assert sorted(r[0] for r in incremental.files_to_clean(objects).collect()) == ["new.csv", "old.csv"]
+    recent = incremental.files_to_clean(objects, "recent", "2026-01-02T06:00:00Z")
+    assert [r[0] for r in recent.collect()] == ["new.csv"]
