@@ -19,6 +19,10 @@ is pushed into the source, so only those windows are requested; ``register``
 turns on ``spark.sql.python.filterPushdown.enabled``, which a source that
 accepts filters requires.
 
+``spark.readStream.format("inspection_api")`` streams complete windows as
+they close: the offset is the end of the last window fetched, so a restart
+from the checkpoint neither repeats nor skips a window.
+
 Options: ``url`` or ``path``, ``start``, ``end`` (inclusive days), ``days``
 (window length, default 90), ``page_size`` (default 1000), ``delay`` (seconds
 between pages, default 0.5), ``timeout`` (seconds, default 30), ``transport``,
@@ -32,7 +36,15 @@ import json
 import time
 from collections.abc import Iterator
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    EqualTo,
+    Filter,
+    In,
+    InputPartition,
+)
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from inspectra.schema import FEED_COLUMNS
@@ -166,6 +178,9 @@ class InspectionApiSource(DataSource):
     def reader(self, schema: StructType) -> InspectionApiReader:
         return InspectionApiReader(self.options)
 
+    def streamReader(self, schema: StructType) -> InspectionApiStreamReader:
+        return InspectionApiStreamReader(self.options)
+
 
 def register(spark) -> None:
     """Make ``spark.read.format("inspection_api")`` available in this session.
@@ -175,3 +190,44 @@ def register(spark) -> None:
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(InspectionApiSource)
+
+
+class InspectionApiStreamReader(DataSourceStreamReader):
+    """New windows as a stream: the offset is the end of the last window fetched.
+
+    Each micro-batch takes the windows after the committed offset up to the
+    option ``end`` (the clock: windows are only fetched once they are
+    over), so a restart from the checkpoint neither repeats nor skips one.
+    """
+
+    def __init__(self, options: dict):
+        self.batch = InspectionApiReader(options)
+        self.options = dict(options)
+
+    def _spans(self) -> list[tuple[str, str]]:
+        """Complete windows only: a window cut short by the clock waits until it is whole."""
+        start = dt.date.fromisoformat(self.options["start"])
+        end = dt.date.fromisoformat(self.options["end"])
+        days = int(self.options.get("days", 90))
+        return [
+            (s.isoformat(), e.isoformat())
+            for s, e in windows(start, end + dt.timedelta(days=1), days)
+            if (e - s).days + 1 == days and e <= end
+        ]
+
+    def initialOffset(self) -> dict:
+        return {"after": ""}
+
+    def latestOffset(self) -> dict:
+        spans = self._spans()
+        return {"after": spans[-1][1] if spans else ""}
+
+    def partitions(self, start: dict, end: dict) -> list[WindowPartition]:
+        todo = [w for w in self._spans() if start["after"] < w[1] <= end["after"]]
+        return [WindowPartition([w]) for w in todo]
+
+    def read(self, partition: WindowPartition) -> Iterator[tuple]:
+        return self.batch.read(partition)
+
+    def commit(self, end: dict) -> None:
+        return None

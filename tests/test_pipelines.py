@@ -347,3 +347,42 @@ def test_fetch_pending_lands_successes_and_keeps_failures_pending(spark):
     assert sorted(r["name"] for r in spark.read.parquet(f"{work}/ledger").collect()) == [full, empty]
     landed = csv_files.read_window_csv(spark, f"{work}/raw").collect()
     assert [(r["_file"], r["camis"], r["dba"]) for r in landed] == [(full, "1", "A")]
+
+
+def test_rest_stream_fetches_each_complete_window_once(spark):
+    import os
+
+    from inspectra.sources import rest
+
+    root = scratch()
+    # Made-up recorded responses for three two-day windows.
+    bodies = {
+        "2024-01-01_2024-01-02.csv": [{"camis": "1"}],
+        "2024-01-03_2024-01-04.csv": [{"camis": "2"}, {"camis": "3"}],
+        "2024-01-05_2024-01-06.csv": [{"camis": "4"}],
+    }
+    for name, body in bodies.items():
+        os.makedirs(f"{root}/r/{name}")
+        with open(f"{root}/r/{name}/0.json", "w") as fh:
+            json.dump(body, fh)
+    rest.register(spark)
+
+    def run(end):
+        df = (
+            spark.readStream.format("inspection_api")
+            .options(transport="files", path=f"{root}/r", start="2024-01-01", end=end, days="2", delay="0")
+            .load()
+        )
+        q = (
+            df.writeStream.format("parquet")
+            .option("path", f"{root}/out")
+            .option("checkpointLocation", f"{root}/ck")
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+        return sorted(r["camis"] for r in spark.read.parquet(f"{root}/out").collect())
+
+    assert run("2024-01-05") == ["1", "2", "3"]
+    assert run("2024-01-06") == ["1", "2", "3", "4"]
+    assert run("2024-01-06") == ["1", "2", "3", "4"]
