@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inspectra.llm.shared import stored
+from inspectra.llm.shared import rejoin, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,11 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Large star: every larger neighbour of a node points at the node's smallest neighbour.
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.where("b >= a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = rejoin(both.where("b >= a"), least, ["a"]).select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = large.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
         # Small star: every smaller neighbour, and the node itself, point at the smallest one.
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        small = rejoin(large, least, ["a"]).select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = stored(small.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from inspectra.llm import words
 from inspectra.llm.components import connected_components
-from inspectra.llm.shared import bitmap, documents, found, stored
+from inspectra.llm.shared import bitmap, documents, found, rejoin, stored
 
 #: Slots of the shingle frequency table that orders shingles.
 SLOTS = 1 << 20
@@ -262,7 +262,7 @@ def _blocks(postings: DataFrame, percent: int) -> DataFrame:
     # Positional filter: shingles before and after this one bound what the set can share with any other member.
     reach = F.least("position", "deepest") + F.least(F.col("size") - F.col("position"), F.col("rest"))
     members = (
-        postings.join(keys, "key").where(reach * 100 >= F.col("size") * percent)
+        rejoin(postings, keys, ["key"]).where(reach * 100 >= F.col("size") * percent)
         .groupBy("hub", "name").agg(F.first("size").alias("size"))
         .withColumn("own", F.floor(F.log("size") / F.lit(float(np.log(100 / percent)) + 1e-9)).cast("int"))
     )
@@ -278,7 +278,7 @@ def _blocks(postings: DataFrame, percent: int) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     # Documents of one block meet in every comparison of that block, so a block alone needs one only if it is the only one.
     return (
-        members.join(cuts, ["hub", "step"]).withColumn("block", block).withColumn("other", other)
+        rejoin(members, cuts, ["hub", "step"]).withColumn("block", block).withColumn("other", other)
         .where("blocks = 1 or block <> other")
         .select("hub", "step", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "name")
     )
@@ -325,9 +325,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     least = nodes.where("name is not null").groupBy("name").agg(F.min("id").alias("least"))
     joined = least.join(labels, least["name"] == labels["node"]).select("name", "component", "least")
     groups = joined.groupBy("component").agg(F.min("least").alias("group_least"))
-    linked = joined.join(groups, "component").select("name", "group_least")
+    linked = rejoin(joined, groups, ["component"]).select("name", "group_least")
     owners = stored(least.join(linked, "name", "left").select("name", F.coalesce("group_least", "least").alias("component_id")), "groups")
-    return nodes.join(owners, "name", "left").select(
+    return rejoin(nodes, owners, ["name"], "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 

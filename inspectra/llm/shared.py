@@ -56,3 +56,14 @@ def documents(spark: SparkSession, base: str) -> DataFrame:
 def sha256(value: Column) -> Column:
     """Lowercase hex SHA-256 of a text in UTF-8."""
     return F.sha2(value.cast("binary"), 256)
+
+
+def rejoin(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join one row per key back to many rows per key, so that a hot key can be split.
+
+    An aggregate is already partitioned by its keys and would reach the join
+    without a shuffle of its own, which keeps Spark from splitting skewed
+    partitions.  A second key, derived from the first, makes both sides shuffle.
+    """
+    part = F.xxhash64(*keys)
+    return rows.withColumn("_part", part).join(groups.withColumn("_part", part), [*keys, "_part"], how).drop("_part")
