@@ -18,13 +18,13 @@ def line_key(line: Column) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40,
-                        min_documents: int = 5) -> DataFrame:
+                        min_documents: int = 5, lines_col: str = "n_lines", dropped_col: str = "n_dropped") -> DataFrame:
     """Drop lines whose key has ``min_chars`` code points and occurs in ``min_documents`` documents.
 
     The document with the largest id among those holding the key keeps its lines.
-    Returns the input rows with ``text_col`` rewritten, plus ``n_lines``
-    (before dropping) and ``n_dropped``; the input should not have columns of
-    these names, which would be replaced.  Kept lines stay in order, joined by a newline.
+    Returns the input rows with ``text_col`` rewritten, plus the number of lines before
+    dropping and of lines dropped in ``lines_col`` and ``dropped_col``, which replace
+    columns of those names.  Kept lines stay in order, joined by a newline.
 
     A NULL or empty text is one empty line; a text that loses every line becomes
     empty.  Rows with one id count as one document.  Rows with a NULL id count as one
@@ -52,8 +52,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kept = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("_dropped", i)), "\n")
     joined = docs.join(dropped, docs[id_col] == dropped["_id"], "left")
     return (
-        joined.withColumn("n_lines", F.size(parts).cast("long"))
-        .withColumn("n_dropped", F.when(F.col("_dropped").isNull(), 0).otherwise(F.size(F.array_intersect("_dropped", F.sequence(F.lit(0), F.size(parts) - 1)))).cast("long"))
+        joined.withColumn(lines_col, F.size(parts).cast("long"))
+        .withColumn(dropped_col, F.when(F.col("_dropped").isNull(), 0).otherwise(F.size(F.array_intersect("_dropped", F.sequence(F.lit(0), F.size(parts) - 1)))).cast("long"))
         .withColumn(text_col, F.when(F.col("_dropped").isNull(), F.coalesce(text_col, F.lit(""))).otherwise(kept))
         .drop("_id", "_dropped")
     )

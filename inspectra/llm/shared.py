@@ -67,3 +67,12 @@ def rejoin(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inne
     """
     part = F.xxhash64(*keys)
     return rows.withColumn("_part", part).join(groups.withColumn("_part", part), [*keys, "_part"], how).drop("_part")
+
+
+def with_derived(df: DataFrame, name: str, value: Column, run, kind: str) -> DataFrame:
+    """Append the column that an Arrow function derives from ``value``; it replaces a column of that name."""
+    kept = [c for c in df.columns if c.lower() != name.lower()]
+    packed = df.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), value.alias("value"))
+    schema = f"row {packed.schema['row'].dataType.simpleString()}, {kind}"
+    made = packed.mapInArrow(run, schema)
+    return made.select("row.*", F.col(made.columns[-1]).alias(name))

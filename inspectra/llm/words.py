@@ -47,7 +47,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-_CODES = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_LOWERED = _BYTES[_LOWER]
 
 
 class _Powers:
@@ -123,6 +124,13 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         low = high
 
 
+def spans(part: np.ndarray, begin: np.ndarray, stop: np.ndarray, codes: np.ndarray = _BYTES) -> np.ndarray:
+    """Hash the byte ranges ``part[begin[i]:stop[i]]``, each in constant time from running sums."""
+    sums = np.zeros(len(part) + 1, np.uint64)
+    np.cumsum(codes[part] * _UP.upto(len(part)), out=sums[1:])
+    return mix((sums[stop] - sums[begin]) * _DOWN.upto(len(part) + 1)[begin] + (stop - begin).astype(np.uint64))
+
+
 def split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Words:
     """Hash the words of the texts ``data[offsets[i]:offsets[i + 1]]``."""
     start, end = int(offsets[0]), int(offsets[-1])
@@ -137,9 +145,7 @@ def split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Word
     tails = at[1:][at[:-1] < at[1:]] - 1
     ends[tails] = inside[tails]
     begin, stop = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(len(part) + 1, np.uint64)
-    np.cumsum(_CODES[part] * _UP.upto(len(part)), out=sums[1:])
-    hashes = mix((sums[stop] - sums[begin]) * _DOWN.upto(len(part) + 1)[begin] + (stop - begin).astype(np.uint64))
+    hashes = spans(part, begin, stop, _LOWERED)
     return Words(hashes, np.searchsorted(begin, at))
 
 
