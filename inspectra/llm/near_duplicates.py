@@ -52,6 +52,14 @@ class ShingleSets:
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words.mix(self.values + np.uint64(0x5851F42D4C957F2D)))))
         return words.mix(sums[self.first[1:]] - sums[self.first[:-1]] + self.sizes.astype(np.uint64))
 
+    def parities(self) -> pa.Array:
+        """A bitmap for each set, of about one bit a shingle: how many shingles fall on each bit, odd or even."""
+        bits = 1 << np.maximum(np.ceil(np.log2(np.maximum(self.sizes, 1))).astype(np.int64), 6)
+        start = np.concatenate(([0], np.cumsum(bits)))
+        at = start[self.owner] + (self.values & (bits[self.owner] - 1).astype(np.uint64)).astype(np.int64)
+        data = np.packbits((np.bincount(at, minlength=start[-1]) & 1).astype(np.uint8), bitorder="little")
+        return pa.Array.from_buffers(pa.binary(), len(bits), [None, pa.py_buffer((start // 8).astype(np.int32)), pa.py_buffer(data)])
+
 
 def required(size: np.ndarray, percent: int) -> np.ndarray:
     """Shingles that a set of ``size`` must share with any set it links to."""
@@ -90,18 +98,18 @@ def _describe(id_type: str, size: int):
                 seen.append(sets.values[once[sets.owner]])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low), pa.array(names.view(np.int64), mask=sets.sizes == 0),
-                     pa.array(sets.sizes.astype(np.int64)), pa.nulls(high - low, pa.int32())],
-                    names=["id", "name", "size", "slot"])
+                     pa.array(sets.sizes.astype(np.int64)), sets.parities(), pa.nulls(high - low, pa.int32())],
+                    names=["id", "name", "size", "parity", "slot"])
             values, counts = np.unique(np.concatenate(seen) if seen else np.zeros(0, np.uint64), return_counts=True)
             again = counts > 1
             np.add.at(slots, (values[again] & np.uint64(SLOTS - 1)).astype(np.int64), counts[again])
         used = np.flatnonzero(slots)
         if len(used):
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(used), kind), pa.nulls(len(used), pa.int64()), pa.array(slots[used]),
-                 pa.array(used.astype(np.int32))], names=["id", "name", "size", "slot"])
+                [pa.nulls(len(used), kind), pa.nulls(len(used), pa.int64()), pa.array(slots[used]), pa.nulls(len(used), pa.binary()),
+                 pa.array(used.astype(np.int32))], names=["id", "name", "size", "parity", "slot"])
 
-    return run, f"id {id_type}, name long, size long, slot int"
+    return run, f"id {id_type}, name long, size long, parity binary, slot int"
 
 
 def _emit_keys(size: int, order: np.ndarray, percent: int):
@@ -179,19 +187,20 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def may_link(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs that pass the length and the suffix filter.
+def may_link(sizes: np.ndarray, parities: list[bytes], percent: int) -> np.ndarray:
+    """Pairs of sets that pass the length and the suffix filter.
 
-    The suffix filter cuts the hash range into parts: sets differ by at
-    least the differences of their counts in each part.
+    The suffix filter bounds from below in how many shingles two sets differ: by at
+    least as many as their parity bitmaps differ in bits.  A longer bitmap is folded
+    to the length of the shortest.
     """
     small, large = np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
-    pairs = 100 * small >= percent * large
-    cuts = (np.arange(1, 8, dtype=np.uint64) << np.uint64(61))
-    parts = np.array([np.diff(np.concatenate(([0], np.searchsorted(s, cuts), [len(s)]))) for s in sets])
-    differ = sum(np.abs(np.subtract.outer(parts[:, k], parts[:, k])) for k in range(parts.shape[1]))
+    bits = 8 * min(map(len, parities))
+    folded = [np.unpackbits(np.frombuffer(x, np.uint8), bitorder="little").reshape(-1, bits).sum(axis=0) & 1 for x in parities]
+    signs = 1 - 2 * np.array(folded, np.float32)
+    differ = (bits - signs @ signs.T) / 2
     both = small + large
-    pairs &= (100 + percent) * (both - differ) >= 2 * percent * both
+    pairs = (100 * small >= percent * large) & ((100 + percent) * (both - differ) >= 2 * percent * both)
     np.fill_diagonal(pairs, False)
     return pairs
 
@@ -210,42 +219,59 @@ def forest(names: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return names[rows], by_rank[label] if len(rows) else names[rows]
 
 
-def _compare(percent: int):
-    """Links within each comparison; rows come sorted by comparison."""
-
-    def links(names, blobs):
-        names, at = np.unique(np.array(names, np.int64), return_index=True)
-        if len(names) < 2:
-            return None
-        sets = [np.frombuffer(blobs[i], np.uint64) for i in at]
-        sizes = np.array([len(s) for s in sets])
-        pairs = may_link(sets, sizes, percent)
-        if not pairs.any():
-            return None
-        some = np.flatnonzero(pairs.any(axis=1))
-        sets, sizes, pairs, names = [sets[i] for i in some], sizes[some], pairs[np.ix_(some, some)], names[some]
-        shared = overlaps(sets).astype(np.int64)
-        linked = pairs & (100 * shared >= percent * (np.add.outer(sizes, sizes) - shared))
-        a, b = forest(names, linked)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"]) if len(a) else None
+def _grouped(judge):
+    """Run ``judge(key, names, blobs)`` on each comparison; rows come sorted by the comparison's four key columns."""
 
     def run(batches):
         key, names, blobs = None, [], []
         for batch in batches:
-            keys = list(zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True))
+            keys = zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True)
             for k, name, blob in zip(keys, batch.column(4).to_pylist(), batch.column(5), strict=True):
                 if k != key:
-                    if len(names) > 1 and (out := links(names, blobs)) is not None:
-                        yield out
+                    if len(names) > 1:
+                        yield from judge(key, names, blobs)
                     key, names, blobs = k, [], []
                 names.append(name)
                 blobs.append(blob.as_buffer().to_pybytes())
-        if len(names) > 1 and (out := links(names, blobs)) is not None:
-            yield out
+        if len(names) > 1:
+            yield from judge(key, names, blobs)
 
     return run
 
 
+def _plausible(percent: int):
+    """Members of a comparison that may link to another one; each blob is a set's size and parity bitmap."""
+
+    def judge(key, names, blobs):
+        sizes = np.array([int.from_bytes(x[:8], "big") for x in blobs])
+        keep = np.flatnonzero(may_link(sizes, [x[8:] for x in blobs], percent).any(axis=1))
+        if len(keep):
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array([k] * len(keep), t) for k, t in zip(key, (pa.int64(), pa.int32(), pa.int32(), pa.int32()), strict=True)),
+                 pa.array(np.array(names, np.int64)[keep])], names=["hub", "step", "low", "high", "name"])
+
+    return _grouped(judge)
+
+
+def _compare(percent: int):
+    """Links within each comparison; each blob is a set's shingles."""
+
+    def judge(_, names, blobs):
+        names, at = np.unique(np.array(names, np.int64), return_index=True)
+        if len(names) < 2:
+            return
+        sets = [np.frombuffer(blobs[i], np.uint64) for i in at]
+        sizes = np.array([len(s) for s in sets])
+        shared = overlaps(sets).astype(np.int64)
+        linked = 100 * shared >= percent * (np.add.outer(sizes, sizes) - shared)
+        np.fill_diagonal(linked, False)
+        a, b = forest(names, linked)
+        if len(a):
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return _grouped(judge)
+
+
 def _blocks(postings: DataFrame, percent: int) -> DataFrame:
     """Comparisons that each set takes part in: ``(hub, step, low, high, name)``.
 
@@ -311,10 +337,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     postings = source.mapInArrow(_emit_postings(words_per_shingle, order, percent, repeated), "key long, name long, size long, position long")
     postings = stored(postings.distinct(), "postings")
 
-    compared = stored(_blocks(postings, percent), "comparisons")
-    wanted = bitmap(compared.select("name").distinct(), "name", BITS)
-    sets = source.mapInArrow(_emit_sets(words_per_shingle, wanted), "name long, shingles binary")
     group = ["hub", "step", "low", "high"]
+    named = nodes.where("name is not null").groupBy("name").agg(
+        F.min("id").alias("least"), F.first(F.concat(F.unhex(F.lpad(F.hex("size"), 16, "0")), "parity")).alias("digest"))
+    named = stored(named, "sets")
+    compared = stored(
+        _blocks(postings, percent).join(named, "name").select(*group, "name", "digest")
+        .repartition(*group).sortWithinPartitions(*group)
+        .mapInArrow(_plausible(percent), "hub long, step int, low int, high int, name long"),
+        "comparisons")
+    wanted = bitmap(compared, "name", BITS)
+    sets = source.mapInArrow(_emit_sets(words_per_shingle, wanted), "name long, shingles binary")
     links = (
         compared.join(sets, "name").select(*group, "name", "shingles")
         .repartition(*group).sortWithinPartitions(*group)
@@ -322,12 +355,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     labels = connected_components(links)
 
-    least = nodes.where("name is not null").groupBy("name").agg(F.min("id").alias("least"))
+    least = named.drop("digest")
     joined = least.join(labels, least["name"] == labels["node"]).select("name", "component", "least")
     groups = joined.groupBy("component").agg(F.min("least").alias("group_least"))
     linked = rejoin(joined, groups, ["component"]).select("name", "group_least")
     owners = stored(least.join(linked, "name", "left").select("name", F.coalesce("group_least", "least").alias("component_id")), "groups")
-    return rejoin(nodes, owners, ["name"], "left").select(
+    return rejoin(nodes.drop("parity"), owners, ["name"], "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
