@@ -26,8 +26,8 @@ from inspectra.llm.shared import bitmap, documents, found, rejoin, stored
 
 #: Keys of at least this share of all tokens are frequent; there are at most twice as many as its inverse.
 FREQUENT = 1 / (1 << 17)
-#: Bits of the bitmap of known pairs.
-BITS = 1 << 27
+#: Bits of the bitmaps of known pairs and of repeated words.
+BITS, WORD_BITS = 1 << 27, 1 << 25
 #: Pairs seen more often than this keep their count, less half a one.
 DISCOUNTED = 5
 #: Parts into which the pairs of a frequent context are dealt.
@@ -69,13 +69,20 @@ def _count_words(batches):
             yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n)], names=["word", "n"])
 
 
-def _count_pairs(frequent: np.ndarray):
-    """Successors of each word in a batch, as one row of lists for each context and part."""
+def _count_pairs(frequent: np.ndarray, repeated: np.ndarray):
+    """Successors of each word in a batch, as one row of lists for each context and part.
+
+    A pair can only repeat if both of its words do, so the others are left out.
+    """
 
     def run(batches):
         for batch in batches:
-            parts = [_tokens(split)[:2] for _, _, split in words.split_column(batch.column(0), words.white_space())]
-            if not parts:
+            parts = []
+            for _, _, split in words.split_column(batch.column(0), words.white_space()):
+                token, before, _ = _tokens(split)
+                keep = found(repeated, token) & (found(repeated, before) | (before == _START))
+                parts.append((token[keep], before[keep]))
+            if not sum(len(p[0]) for p in parts):
                 continue
             token, before = (np.concatenate(x) for x in zip(*parts, strict=True))
             part = np.where(np.isin(before, frequent), token & np.uint64(PARTS - 1), np.uint64(0))
@@ -128,7 +135,8 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
     often = max(total * FREQUENT, 2)
     frequent = counted.where(F.col("n") >= often).select("word").toArrow()["word"].to_numpy().view(np.uint64)
 
-    lists = texts.mapInArrow(_count_pairs(np.append(frequent, _START)), "context long, part int, words array<long>, counts array<int>")
+    repeated = bitmap(counted.where("n > 1"), "word", WORD_BITS)
+    lists = texts.mapInArrow(_count_pairs(np.append(frequent, _START), repeated), "context long, part int, words array<long>, counts array<int>")
     pairs = stored(
         lists.repartition("context", "part")
         .select("context", "part", F.explode(F.arrays_zip("words", "counts")).alias("next"))
@@ -141,19 +149,21 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
     for r, share in discounts(seen).items():
         kept = F.when(F.col("n") == r, r * share).otherwise(kept)
 
-    single = (F.col("n") + 0.5) / size
+    single = lambda n: (F.col(n) + 0.5) / size
     first = counted.where(F.col("word") == int(_END.view(np.int64))).select(F.lit(int(_START.view(np.int64))).alias("context"), "n")
     contexts = counted.select(F.col("word").alias("context"), "n").unionByName(first).withColumnRenamed("n", "context_n")
-    known = rejoin(pairs.withColumn("kept", kept), counted.select("word", single.alias("single")), ["word"])
-    known = stored(rejoin(known, contexts, ["context"]).withColumn("share", F.col("kept") / F.col("context_n")), "pair-shares")
-    backoff = stored(known.groupBy("context").agg(((1 - F.sum("share")) / (1 - F.sum("single"))).alias("backoff")), "backoff-weights")
-
-    named = rejoin(known, backoff, ["context"]).select(
-        "context", "word", "n", F.log10(F.col("share") / (F.col("backoff") * F.col("single"))).alias("gain")).mapInArrow(
+    known = stored(rejoin(pairs, counted.select("word", F.col("n").alias("word_n")), ["word"]), "known-pairs")
+    sums = known.groupBy("context").agg(F.sum(kept).alias("kept"), F.sum(single("word_n")).alias("single"))
+    backoff = stored(
+        sums.join(contexts, "context").select("context", "context_n", ((1 - F.col("kept") / F.col("context_n")) / (1 - F.col("single"))).alias("backoff")),
+        "backoff-weights")
+
+    gain = F.log10(kept / F.col("context_n") / (F.col("backoff") * single("word_n")))
+    named = rejoin(known, backoff, ["context"]).select("context", "word", "n", gain.alias("gain")).mapInArrow(
         _name_pairs, "context long, word long, n long, gain double, key long")
     alone = counted.join(backoff, counted["word"] == backoff["context"], "left").select(
-        F.col("word").alias("key"), "n", (F.log10(single) + F.log10(F.coalesce("backoff", F.lit(1.0)))).alias("gain"),
-        F.log10(single).alias("base"), F.lit(1).alias("known"))
+        F.col("word").alias("key"), "n", (F.log10(single("n")) + F.log10(F.coalesce("backoff", F.lit(1.0)))).alias("gain"),
+        F.log10(single("n")).alias("base"), F.lit(1).alias("known"))
     entries = stored(alone.unionByName(named.select("key", "n", "gain", F.lit(0.0).alias("base"), F.lit(0).alias("known"))), "model-entries")
     top = entries.where(F.col("n") >= often).select("key", "gain", "base", "known").toArrow()
     table = np.zeros(top.num_rows, [("key", np.uint64), ("gain", float), ("base", float), ("known", np.int64)])

@@ -47,14 +47,12 @@ NOTICES = {
 }
 FAMILIES = ["unknown", *NOTICES]
 
-_PAIRS = NGram(n=2, inputCol="words", outputCol="pairs")
-_HASHED = HashingTF(numFeatures=1 << 14, binary=True, inputCol="terms", outputCol="features")
-
 
 def _with_features(rows: DataFrame, text: Column) -> DataFrame:
     words = F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    paired = _PAIRS.transform(rows.withColumn("words", words))
-    return _HASHED.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(rows.withColumn("words", words))
+    hashed = HashingTF(numFeatures=1 << 14, binary=True, inputCol="terms", outputCol="features")
+    return hashed.transform(paired.withColumn("terms", F.concat("words", "pairs")))
 
 
 def train_license_model(paragraphs: DataFrame, ordinary: int = 2000) -> LogisticRegressionModel:
