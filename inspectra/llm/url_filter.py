@@ -39,8 +39,13 @@ def _codes(text: Column) -> Column:
 
 def _grams(codes: Column) -> Column:
     """Number of each run of three symbols."""
-    at = lambda i: F.element_at(codes, i.cast("int"))
-    return F.transform(F.sequence(F.lit(1), F.size(codes) - 2), lambda i: at(i) * 1024 + at(i + 1) * 32 + at(i + 2))
+
+    def runs(own):
+        at = lambda i: F.element_at(own, i.cast("int"))
+        return F.transform(F.sequence(F.lit(1), F.size(own) - 2), lambda i: at(i) * 1024 + at(i + 1) * 32 + at(i + 2))
+
+    # As an argument the codes are worked out once, not at every position.
+    return F.element_at(F.transform(F.array(codes), runs), 1)
 
 
 def log_ratios(counts: dict[str, Counter]) -> list[float]:
@@ -79,17 +84,21 @@ def _score(grams: Column, ratios: list[float]) -> Column:
 
 
 def best_threshold(rows: list[tuple[float, str, int]]) -> float:
-    """Score from which URLs are accepted with the best mean accuracy over both classes; 0 unless both occur."""
+    """Score from which URLs are accepted with the best mean accuracy over both classes; 0 unless both occur.
+
+    It lies halfway between the lowest accepted score and the next one below.
+    """
     total = Counter()
     for _, label, n in rows:
         total[label] += n
     if len(total) < 2:
         return 0.0
-    best, threshold, passed = -1.0, 0.0, Counter(total)
+    best, threshold, passed, below = -1.0, 0.0, Counter(total), None
     for score in sorted({r[0] for r in rows}):
         value = passed["allow"] / total["allow"] + 1 - passed["block"] / total["block"]
         if value > best:
-            best, threshold = value, score
+            best, threshold = value, score if below is None else (score + below) / 2
+        below = score
         for _, label, n in (r for r in rows if r[0] == score):
             passed[label] -= n
     return threshold
