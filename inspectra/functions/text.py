@@ -29,12 +29,12 @@ WS_CHARS = "".join(
 # A plain decimal number: optional sign, digits with at most one point,
 # optional exponent.  Spark's own cast would also accept "1d", "0x1p3"
 # and "NaN", so the text is checked first.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Date texts the feed carries: ISO day with an optional time, or M/d/yyyy.
 ISO_DAY_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-ISO_DATETIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?)?$"
-US_DAY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+ISO_DATETIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?)?\z"
+US_DAY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _col(c: str | Column) -> Column:

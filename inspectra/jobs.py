@@ -24,12 +24,12 @@ from inspectra.sources import api_pages, csv_files, replica
 from inspectra.sources.store import Store
 from inspectra.streaming import feed_stream
 from inspectra.schema import FEED_COLUMNS, STORE_TABLES
-from inspectra.tables import Tables, spread
+from inspectra.tables import Tables
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
-    """The raw feed, spread over all cores when it scans as fewer tasks."""
-    return spread(Tables(spark, base).inspection_feed)
+    """The raw feed."""
+    return Tables(spark, base).inspection_feed
 
 
 # ---------------------------------------------------------------------------

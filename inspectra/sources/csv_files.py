@@ -16,6 +16,7 @@ expected layout instead of binding columns by position.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,28 +87,13 @@ def read_window_csv(
     )
 
 
-MAX_HEADER_COLUMNS = 256
-
-
-def file_headers(spark: SparkSession, root: str, width: int = MAX_HEADER_COLUMNS) -> DataFrame:
-    """Each CSV file under ``root`` with its header (the file's first record) as an array.
-
-    One scan reads every file unsplit (multi-line records), numbering rows in
-    file order; the header is the row with the smallest number per file.
-    """
-    cols = [f"c{i}" for i in range(width)]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-    opts = {k: v for k, v in READ_OPTIONS.items() if k not in ("header", "enforceSchema", "mode")}
-    raw = (
-        spark.read.options(**opts)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(root)
-        .select(F.col("_metadata.file_path").alias("path"), F.array(*cols).alias("_cells"), F.monotonically_increasing_id().alias("_row"))
+def file_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Each CSV file under ``root`` with its first line; a header has no line breaks inside its names."""
+    lines = spark.read.text(root).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), "value",
     )
-    first = raw.groupBy("path").agg(F.min_by("_cells", "_row").alias("_cells"))
-    return first.select("path", F.filter("_cells", lambda x: x.isNotNull()).alias("header"))
+    return lines.where("_block = 0").groupBy("path").agg(F.min_by("value", "_row").alias("header"))
 
 
 def read_csv_by_header(spark: SparkSession, root: str, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
@@ -120,13 +106,15 @@ def read_csv_by_header(spark: SparkSession, root: str, columns: Sequence[str] =
     """
     groups: dict[tuple[str, ...], list[str]] = {}
     for row in file_headers(spark, root).collect():
-        groups.setdefault(tuple(row["header"]), []).append(row["path"])
+        cells = next(csv.reader([row["header"].lstrip("\ufeff")]), [])
+        # A column without a name keeps its place but is not read.
+        groups.setdefault(tuple(c or f"_unnamed_{i}" for i, c in enumerate(cells)), []).append(row["path"])
     opts = {k: v for k, v in READ_OPTIONS.items() if k not in ("enforceSchema", "mode")}
     out = None
     for header, paths in sorted(groups.items()):
         schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
         part = spark.read.options(**opts).option("enforceSchema", "true").schema(schema).csv(paths)
-        part = part.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in header])
+        part = part.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in header if not c.startswith("_unnamed_")])
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     if out is None:
         return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))

@@ -26,10 +26,8 @@ def fetch_pending(
     raw_root: str,
     ledger_path: str,
     completed_at: str,
-    days: int = 90,
 ) -> DataFrame:
     """Fetch and land the ``pending`` windows; return ``(name, status, error, records)`` per window."""
-    bounds = pending.agg(F.min("window_start").alias("s"), F.max("window_end").alias("e")).first()
     names = sorted(r["name"] for r in pending.select("name").collect())
     if not names:
         return spark.createDataFrame([], "name string, status string, error string, records long")
@@ -37,11 +35,8 @@ def fetch_pending(
     fetched = (
         spark.read.format(rest.SOURCE_NAME)
         .options(**source_options)
-        .option("start", bounds["s"].isoformat())
-        .option("end", (bounds["e"]).isoformat())
-        .option("days", str(days))
+        .option("windows", ",".join(names))
         .load()
-        .filter(F.col("window_name").isin(names))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:

@@ -21,17 +21,17 @@ accepts filters requires.
 
 ``spark.readStream.format("inspection_api")`` streams complete windows as
 they close: the offset is the end of the last window fetched, so a restart
-from the checkpoint neither repeats nor skips a window.
+from the checkpoint neither repeats nor skips a window.  There a failed request
+fails the batch, which the next run tries again.
 
-Options: ``url`` or ``path``, ``start``, ``end`` (inclusive days), ``days``
-(window length, default 90), ``page_size`` (default 1000), ``delay`` (seconds
+Options: ``url`` or ``path``, ``windows`` (names such as
+``2024-01-01_2024-03-30.csv``, separated by commas, as the pending windows have them), ``page_size`` (default 1000), ``delay`` (seconds
 between pages, default 0.5), ``timeout`` (seconds, default 30), ``transport``,
 ``max_windows_in_flight``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import time
 from collections.abc import Iterator
@@ -65,17 +65,6 @@ def api_schema() -> StructType:
     )
 
 
-def windows(start: dt.date, end: dt.date, days: int) -> list[tuple[dt.date, dt.date]]:
-    """Inclusive windows of ``days`` days from ``start`` while the start is before ``end``."""
-    out = []
-    s = start
-    while s < end:
-        e = min(s + dt.timedelta(days=days - 1), end)
-        out.append((s, e))
-        s = s + dt.timedelta(days=days)
-    return out
-
-
 class WindowPartition(InputPartition):
     """One or more windows fetched in turn by one task."""
 
@@ -88,6 +77,12 @@ def window_name(start: str, end: str) -> str:
     return f"{start}_{end}.csv"
 
 
+def window_spans(options: dict) -> list[tuple[str, str]]:
+    """First and last day of each window named by the option ``windows``, in order."""
+    names = [n.strip().removesuffix(".csv") for n in options["windows"].split(",") if n.strip()]
+    return sorted({tuple(n.split("_")) for n in names})
+
+
 def _fetch_http(options: dict, part: tuple[str, str], offset: int, limit: int) -> list:
     from urllib.parse import urlencode
     from urllib.request import urlopen
@@ -127,10 +122,7 @@ class InspectionApiReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[WindowPartition]:
-        start = dt.date.fromisoformat(self.options["start"])
-        end = dt.date.fromisoformat(self.options["end"])
-        days = int(self.options.get("days", 90))
-        spans = [(s.isoformat(), e.isoformat()) for s, e in windows(start, end, days)]
+        spans = window_spans(self.options)
         if self.only is not None:
             spans = [w for w in spans if window_name(*w) in self.only]
         cap = int(self.options.get("max_windows_in_flight", 0)) or len(spans) or 1
@@ -195,9 +187,9 @@ def register(spark) -> None:
 class InspectionApiStreamReader(DataSourceStreamReader):
     """New windows as a stream: the offset is the end of the last window fetched.
 
-    Each micro-batch takes the windows after the committed offset up to the
-    option ``end`` (the clock: windows are only fetched once they are
-    over), so a restart from the checkpoint neither repeats nor skips one.
+    Each micro-batch takes the named windows after the committed offset, so a
+    restart from the checkpoint neither repeats nor skips one.  Name only windows
+    that are over.
     """
 
     def __init__(self, options: dict):
@@ -205,15 +197,7 @@ class InspectionApiStreamReader(DataSourceStreamReader):
         self.options = dict(options)
 
     def _spans(self) -> list[tuple[str, str]]:
-        """Complete windows only: a window cut short by the clock waits until it is whole."""
-        start = dt.date.fromisoformat(self.options["start"])
-        end = dt.date.fromisoformat(self.options["end"])
-        days = int(self.options.get("days", 90))
-        return [
-            (s.isoformat(), e.isoformat())
-            for s, e in windows(start, end + dt.timedelta(days=1), days)
-            if (e - s).days + 1 == days and e <= end
-        ]
+        return window_spans(self.options)
 
     def initialOffset(self) -> dict:
         return {"after": ""}
@@ -227,7 +211,10 @@ class InspectionApiStreamReader(DataSourceStreamReader):
         return [WindowPartition([w]) for w in todo]
 
     def read(self, partition: WindowPartition) -> Iterator[tuple]:
-        return self.batch.read(partition)
+        for row in self.batch.read(partition):
+            if row[3] is not None:
+                raise RuntimeError(f"window {row[0]}: {row[3]}")
+            yield row
 
     def commit(self, end: dict) -> None:
         return None

@@ -15,19 +15,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer partitions than cores.
-
-    A small table stored as one Parquet row group scans as a single task;
-    row-wise cleaning of it would then use one core.  Large inputs scan as
-    many tasks already, so for them this is a no-op and adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, base).inspections``."""
 

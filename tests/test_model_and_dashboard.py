@@ -329,3 +329,17 @@ def test_files_to_clean_modes(spark):
     assert sorted(r[0] for r in incremental.files_to_clean(objects).collect()) == ["new.csv", "old.csv"]
     recent = incremental.files_to_clean(objects, "recent", "2026-01-02T06:00:00Z")
     assert [r[0] for r in recent.collect()] == ["new.csv"]
+
+
+def test_top_violations_counts_and_labels(spark):
+    stores = spark.createDataFrame([("A", "Queens")], "camis string, boro string")
+    visits = spark.createDataFrame([(1, "A", None), (2, "A", None)], "id long, camis string, inspection_date date")
+    codes = spark.createDataFrame(
+        [("04L", "Mice", "Critical"), ("10F", " ", None)],
+        "violation_code string, violation_description string, critical_flag string",
+    )
+    cited = spark.createDataFrame(
+        [(1, 1, "04L"), (2, 2, "04L"), (3, 2, "10F"), (4, 2, None)], "id long, inspection_id long, violation_code string"
+    )
+    top = dashboard.top_violations(cited, visits, stores, codes).collect()
+    assert [set(map(str, r)) >= w for r, w in zip(top, [{"04L", "Mice", "Critical", "2"}, {"10F", "Unknown", "1"}], strict=True)] == [True, True]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from inspectra.operators import cleaning, loading, runs
@@ -200,16 +201,14 @@ def test_rest_source_pages_windows_and_reports_failures(spark):
         spark.read.format("inspection_api")
         .option("transport", "files")
         .option("path", root)
-        .option("start", "2024-01-01")
-        .option("end", "2024-01-04")
-        .option("days", "2")
+        .option("windows", f"{w1},2024-01-03_2024-01-04.csv")
         .option("page_size", "2")
         .option("delay", "0")
         .load()
     )
     rows = df.collect()
     capped = df.sparkSession.read.format("inspection_api").options(
-        transport="files", path=root, start="2024-01-01", end="2024-01-04", days="2", page_size="2", delay="0",
+        transport="files", path=root, windows=f"{w1},2024-01-03_2024-01-04.csv", page_size="2", delay="0",
         max_windows_in_flight="1",
     ).load()
     assert capped.rdd.getNumPartitions() == 1 and sorted(map(tuple, capped.collect())) == sorted(map(tuple, rows))
@@ -257,6 +256,21 @@ def test_csv_files_are_read_by_header_name(spark):
     assert got == [("1", "A, Inc", "QUEENS", None), ("2", None, "BRONX", None), ("3", None, "BROOKLYN", "A")]
 
 
+def test_blank_and_many_header_cells_keep_their_places(spark):
+    import os
+
+    root = scratch() + "/wide"
+    os.makedirs(root)
+    # Made-up raw files: one with a blank first header cell, one with 300 columns.
+    with open(f"{root}/blank.csv", "w") as fh:
+        fh.write(",camis,dba\n0,111,Joe\n")
+    with open(f"{root}/wide.csv", "w") as fh:
+        fh.write(",".join([*(f"x{i}" for i in range(299)), "camis"]) + "\n" + "," * 299 + "222\n")
+    out = csv_files.read_csv_by_header(spark, root)
+    assert sorted((r["camis"], r["dba"]) for r in out.collect()) == [("111", "Joe"), ("222", None)]
+    assert "x298" in out.columns
+
+
 def test_landing_twice_keeps_ledger_names_unique(spark):
     pages = spark.createDataFrame(
         [(1, "w.csv", 0, 2, 200, json.dumps([{"camis": "1"}]))],
@@ -340,7 +354,7 @@ def test_fetch_pending_lands_successes_and_keeps_failures_pending(spark):
     work = scratch()
     report = fetch_pending(
         spark, pending, {"transport": "files", "path": root, "page_size": "10", "delay": "0"},
-        f"{work}/raw", f"{work}/ledger", "2026-01-02T06:00:00Z", days=2,
+        f"{work}/raw", f"{work}/ledger", "2026-01-02T06:00:00Z",
     )
     got = {r["name"]: (r["status"], r["records"]) for r in report.collect()}
     assert got == {full: ("ok", 1), empty: ("ok", 0), "2024-01-05_2024-01-06.csv": ("failed", 0)}
@@ -367,10 +381,10 @@ def test_rest_stream_fetches_each_complete_window_once(spark):
             json.dump(body, fh)
     rest.register(spark)
 
-    def run(end):
+    def run(last):
         df = (
             spark.readStream.format("inspection_api")
-            .options(transport="files", path=f"{root}/r", start="2024-01-01", end=end, days="2", delay="0")
+            .options(transport="files", path=f"{root}/r", windows=",".join(list(bodies)[:last]), delay="0")
             .load()
         )
         q = (
@@ -383,6 +397,10 @@ def test_rest_stream_fetches_each_complete_window_once(spark):
         q.awaitTermination()
         return sorted(r["camis"] for r in spark.read.parquet(f"{root}/out").collect())
 
-    assert run("2024-01-05") == ["1", "2", "3"]
-    assert run("2024-01-06") == ["1", "2", "3", "4"]
-    assert run("2024-01-06") == ["1", "2", "3", "4"]
+    assert run(2) == ["1", "2", "3"]
+    os.rename(f"{root}/r/2024-01-05_2024-01-06.csv", f"{root}/r/away")
+    with pytest.raises(Exception, match="2024-01-05"):
+        run(3)
+    os.rename(f"{root}/r/away", f"{root}/r/2024-01-05_2024-01-06.csv")
+    assert run(3) == ["1", "2", "3", "4"]
+    assert run(3) == ["1", "2", "3", "4"]
