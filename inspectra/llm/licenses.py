@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inspectra.llm.shared import documents
+from inspectra.llm.shared import documents, stored
 
 #: Usual notices of each licence family.
 NOTICES = {
@@ -59,11 +59,13 @@ def train_license_model(paragraphs: DataFrame, ordinary: int = 2000) -> Logistic
     """Fit on the notices and on ``ordinary`` paragraphs, drawn by hash, that do not speak of licences.
 
     ``paragraphs`` has a column ``paragraph``.  Notices also count with words before
-    and after them, as they stand in running text.
+    and after them, as they stand in running text.  Only hashes are shuffled to draw
+    the ordinary paragraphs, which are then stored, as fitting reads them many times.
     """
     spark = paragraphs.sparkSession
-    drawn = paragraphs.where(~F.lower("paragraph").rlike("licen[cs]|copyright|redistribut|permission")).select("paragraph").distinct()
-    drawn = drawn.orderBy(F.xxhash64("paragraph"), "paragraph").limit(ordinary)
+    usable = paragraphs.where(~F.lower("paragraph").rlike("licen[cs]|copyright|redistribut|permission")).select("paragraph", F.xxhash64("paragraph").alias("hash"))
+    smallest = usable.select("hash").distinct().orderBy("hash").limit(ordinary).agg(F.max("hash")).first()[0]
+    drawn = stored(usable.where(F.col("hash") <= F.lit(smallest)).select("paragraph").distinct(), "ordinary-paragraphs")
     plain = drawn.select(F.lit(0.0).alias("label"), "paragraph").union(
         spark.createDataFrame([(0.0, ""), (0.0, "Released under the old bridge."), (0.0, "The license plate was lost.")], "label double, paragraph string"))
     notices = spark.createDataFrame([(float(i), n) for i, f in enumerate(FAMILIES) if i for n in NOTICES[f]], "label double, paragraph string")
