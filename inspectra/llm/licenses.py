@@ -85,10 +85,14 @@ def scan_licenses(docs: DataFrame, model: LogisticRegressionModel, id_col: str =
     """
     spark = docs.sparkSession
     paragraphs = docs.select(F.col(id_col), F.posexplode(F.split(text_col, "\n", -1)).alias("paragraph_no", "paragraph")).where("length(paragraph) > 0")
-    scored = model.transform(_with_features(paragraphs, F.col("paragraph")))
-    hits = scored.where(F.col("prediction") > 0).select(
-        id_col, "paragraph_no", "paragraph", "pairs", F.col("prediction").cast("int").alias("family_no"),
-        F.array_max(vector_to_array("probability")).alias("probability")).where(F.col("probability") >= min_probability)
+    only_probability = model.copy({model.predictionCol: "", model.rawPredictionCol: ""})
+    scored = only_probability.transform(_with_features(paragraphs, F.col("paragraph")))
+    # Filters aren't pushed below a generated column, so each paragraph is worked out once.
+    scored = scored.select(id_col, "paragraph_no", "paragraph", F.explode(F.array(F.struct("pairs", vector_to_array("probability").alias("odds")))).alias("found"))
+    hits = scored.select(
+        id_col, "paragraph_no", "paragraph", "found.pairs", F.array_max("found.odds").alias("probability"),
+        (F.array_position("found.odds", F.array_max("found.odds")) - 1).cast("int").alias("family_no"),
+    ).where((F.col("family_no") > 0) & (F.col("probability") >= min_probability))
     notices = spark.createDataFrame([(i, n) for i, f in enumerate(FAMILIES) if i for n in NOTICES[f]], "family_no int, notice string")
     notices = _with_features(notices, F.col("notice")).select("family_no", F.array_distinct("pairs").alias("notice_pairs"))
     by_family = notices.groupBy("family_no").agg(F.collect_list("notice_pairs").alias("notices"))
