@@ -353,15 +353,19 @@ def latest_grade_map(
     grades: Sequence[str] | None = MAP_GRADES,
     limit: int = MAP_POINTS,
     local: bool = False,
+    start=None,
+    end=None,
 ) -> DataFrame:
     """Located establishments with their latest graded visit, the ``limit`` smallest camis.
 
     The grade filter applies after the pick, so an establishment whose
     latest grade is outside ``grades`` is absent even if an older visit
-    qualifies.  Default output trims names (``Unknown`` / ``Other`` for
+    qualifies.  With ``start`` or ``end``, the latest visit in that range counts.
+    Default output trims names (``Unknown`` / ``Other`` for
     blanks); ``local`` keeps stored values.
     """
-    latest = latest_graded_visit(inspections, local=local)
+    in_range = inspections if start is None and end is None else _dated(inspections, start, end)
+    latest = latest_graded_visit(in_range, local=local)
     if grades:
         latest = latest.filter(F.col("grade").isin(list(grades)))
     lat, lon = F.col("latitude"), F.col("longitude")

@@ -125,6 +125,8 @@ def test_latest_grade_map_picks_before_filtering(spark):
     assert default == {"2": "A"}
     local = {x["camis"]: x["grade"] for x in dashboard.latest_grade_map(v, r, local=True).collect()}
     assert local == {"1": "C", "2": "B"}
+    dated = {x["camis"]: x["grade"] for x in dashboard.latest_grade_map(v, r, start="2023-01-01", end="2023-12-31").collect()}
+    assert dated == {"1": "A", "2": "A"}
 
 
 def test_date_windows_example(spark):
