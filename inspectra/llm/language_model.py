@@ -17,15 +17,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.llm import words
 from inspectra.llm.shared import bitmap, documents, found, rejoin, stored
 
-#: Keys of at least this share of all tokens are frequent; there are at most twice as many as its inverse.
+#: Words of at least this share of all tokens are frequent contexts, whose pairs are dealt into parts.
 FREQUENT = 1 / (1 << 17)
+#: Words and pairs of at least this share are held by every task; there are at most twice as many as its inverse (96 MB).
+HELD = 1 / (1 << 21)
 #: Bits of the bitmaps of known pairs and of repeated words.
 BITS, WORD_BITS = 1 << 27, 1 << 25
 #: Pairs seen more often than this keep their count, less half a one.
@@ -38,7 +39,10 @@ _START, _END = np.uint64(0x0123456789ABCDEF), np.uint64(0x1F2E3D4C5B6A7988)
 
 @dataclass
 class LanguageModel:
-    """Model tables: ``entries(key, gain, base, known)`` per word and pair, and what all texts share."""
+    """Model tables: ``entries(key, gain, base)`` per word and pair, and what all texts share.
+
+    ``base`` is below 0 for words and 0 for pairs.
+    """
 
     entries: DataFrame
     pairs: np.ndarray
@@ -132,17 +136,16 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
     counted = stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     size = total + 0.5 * (distinct + 1)
-    often = max(total * FREQUENT, 2)
-    frequent = counted.where(F.col("n") >= often).select("word").toArrow()["word"].to_numpy().view(np.uint64)
+    frequent = counted.where(F.col("n") >= max(total * FREQUENT, 2)).select("word").toArrow()["word"].to_numpy().view(np.uint64)
 
     repeated = bitmap(counted.where("n > 1"), "word", WORD_BITS)
     lists = texts.mapInArrow(_count_pairs(np.append(frequent, _START), repeated), "context long, part int, words array<long>, counts array<int>")
-    pairs = stored(
+    repeats = (
         lists.repartition("context", "part")
         .select("context", "part", F.explode(F.arrays_zip("words", "counts")).alias("next"))
         .groupBy("context", "part", F.col("next.words").alias("word")).agg(F.sum("next.counts").alias("n"))
-        .where("n > 1").select("context", "word", "n"),
-        "pair-counts")
+        .where("n > 1").select("context", "word", "n"))
+    pairs = stored(rejoin(repeats, counted.select("word", F.col("n").alias("word_n")), ["word"]), "pair-counts")
     seen = {r["n"]: r["pairs"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("pairs")).collect()}
     seen[1] = total - (pairs.agg(F.sum("n")).first()[0] or 0)  # each token ends one pair
     kept = F.col("n") - 0.5
@@ -152,54 +155,65 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
     single = lambda n: (F.col(n) + 0.5) / size
     first = counted.where(F.col("word") == int(_END.view(np.int64))).select(F.lit(int(_START.view(np.int64))).alias("context"), "n")
     contexts = counted.select(F.col("word").alias("context"), "n").unionByName(first).withColumnRenamed("n", "context_n")
-    known = stored(rejoin(pairs, counted.select("word", F.col("n").alias("word_n")), ["word"]), "known-pairs")
-    sums = known.groupBy("context").agg(F.sum(kept).alias("kept"), F.sum(single("word_n")).alias("single"))
+    sums = pairs.groupBy("context").agg(F.sum(kept).alias("kept"), F.sum(single("word_n")).alias("single"))
     backoff = stored(
         sums.join(contexts, "context").select("context", "context_n", ((1 - F.col("kept") / F.col("context_n")) / (1 - F.col("single"))).alias("backoff")),
         "backoff-weights")
 
     gain = F.log10(kept / F.col("context_n") / (F.col("backoff") * single("word_n")))
-    named = rejoin(known, backoff, ["context"]).select("context", "word", "n", gain.alias("gain")).mapInArrow(
+    named = rejoin(pairs, backoff, ["context"]).select("context", "word", "n", gain.alias("gain")).mapInArrow(
         _name_pairs, "context long, word long, n long, gain double, key long")
     alone = counted.join(backoff, counted["word"] == backoff["context"], "left").select(
         F.col("word").alias("key"), "n", (F.log10(single("n")) + F.log10(F.coalesce("backoff", F.lit(1.0)))).alias("gain"),
-        F.log10(single("n")).alias("base"), F.lit(1).alias("known"))
-    entries = stored(alone.unionByName(named.select("key", "n", "gain", F.lit(0.0).alias("base"), F.lit(0).alias("known"))), "model-entries")
-    top = entries.where(F.col("n") >= often).select("key", "gain", "base", "known").toArrow()
-    table = np.zeros(top.num_rows, [("key", np.uint64), ("gain", float), ("base", float), ("known", np.int64)])
+        F.log10(single("n")).alias("base"))
+    entries = stored(alone.unionByName(named.select("key", "n", "gain", F.lit(0.0).alias("base"))), "model-entries")
+    often = max(total * HELD, 2)
+    rare = entries.where(F.col("n") < often)
+    top = entries.where(F.col("n") >= often).select("key", "gain", "base").toArrow()
+    table = np.zeros(top.num_rows, [("key", np.uint64), ("gain", float), ("base", float)])
     for name in table.dtype.names:
         table[name] = top[name].to_numpy().view(np.uint64) if name == "key" else top[name].to_numpy()
     start = backoff.where(F.col("context") == int(_START.view(np.int64))).first()
     return LanguageModel(
-        entries=entries.where(F.col("n") < often).drop("n"), pairs=bitmap(entries.where((F.col("n") < often) & (F.col("known") == 0)), "key", BITS),
+        entries=rare.drop("n"), pairs=bitmap(rare.where("base = 0"), "key", BITS),
         frequent=np.sort(table, order="key"), start=float(np.log10(start["backoff"])) if start else 0.0,
         unseen=float(np.log10(0.5 / size)), tokens=int(total))
 
 
-def _look_up(pairs: np.ndarray, frequent: np.ndarray):
-    """Per text: its number of tokens, sums over frequent keys, and all other words and pairs to look up."""
+def _look_up(pairs: np.ndarray, frequent: np.ndarray, unseen: float):
+    """One row per text with its number of tokens and its sums over frequent keys, and one per other key to look up.
+
+    Rows of the second kind have no tokens, and the values that count if the model doesn't have the key.
+    """
     keys = np.append(frequent["key"], np.uint64(0xFFFFFFFFFFFFFFFF))
-    values = [np.append(frequent[c], 0) for c in ("gain", "base", "known")]
+    gain, base = (np.append(frequent[c], 0) for c in ("gain", "base"))
 
     def run(batches):
-        row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for low, high, split in words.split_column(batch.column(1), words.white_space()):
+            for low, high, split in words.split_column(batch.column(2), words.white_space()):
                 token, before, first = _tokens(split)
-                sums, lists = np.zeros((3, high - low)), []
+                texts = np.arange(low, high)
+                sums = np.zeros((3, high - low))
+                # Rows of texts need no look-up; their keys only spread them over the tasks of the join.
+                spread = batch.column(1).slice(low, high - low).to_numpy().astype(np.uint64) ^ (texts.astype(np.uint64) << np.uint64(32))
+                owner, key, none = [texts], [words.mix(spread)], []
                 for names, is_word in ((token, True), (_pair_keys(before, token), False)):
                     at = np.searchsorted(keys[:-1], names)
                     hit = keys[at] == names
-                    for k in range(3):
-                        running = np.concatenate(([0.0], np.cumsum(np.where(hit, values[k][at], 0))))
-                        sums[k] += running[first[1:]] - running[first[:-1]]
+                    at[~hit] = len(keys) - 1
+                    for k, value in enumerate((gain[at], base[at], hit & is_word)):
+                        sums[k] += np.add.reduceat(value.astype(float), first[:-1])
                     rest = np.flatnonzero(~hit if is_word else ~hit & found(pairs, names))
-                    lists.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(rest, first).astype(np.int32)), pa.array(names[rest].view(np.int64))))
+                    owner.append(low + np.searchsorted(first, rest, side="right") - 1)
+                    key.append(names[rest])
+                    none.append(np.full(len(rest), unseen if is_word else 0.0))
+                owner, none = pa.array(np.concatenate(owner)), np.concatenate(none)
+                more = np.zeros(len(none), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row, row + high - low)), batch.column(0).slice(low, high - low), pa.array(np.diff(first)),
-                     pa.array(sums[0]), pa.array(sums[1]), pa.array(sums[2].astype(np.int64)), *lists],
-                    names=["row", "id", "n_tokens", "gain", "base", "known", "words", "pairs"])
-                row += high - low
+                    [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(np.concatenate(key).view(np.int64)),
+                     pa.array(np.concatenate((np.diff(first), more))), pa.array(np.concatenate((sums[2].astype(np.int64), more))),
+                     pa.array(np.concatenate((sums[0], none))), pa.array(np.concatenate((sums[1], none)))],
+                    names=["id", "text", "key", "n_tokens", "n_known", "own_gain", "own_base"])
 
     return run
 
@@ -207,23 +221,27 @@ def _look_up(pairs: np.ndarray, frequent: np.ndarray):
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of each whole text.
 
-    Returns one row per input row: the id, ``n_tokens`` (words and the end), ``n_known`` (of
-    those, tokens met in training), ``base_score`` (words taken singly) and
-    ``score`` (the backoff model).  NULL and empty texts are just an end.
+    Returns one row per input row, repeated rows included: the id, ``n_tokens`` (words and the
+    end), ``n_known`` (of those, tokens met in training), ``base_score`` (words taken singly)
+    and ``score`` (the backoff model).  NULL and empty texts are just an end.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col).cast("string")
+    texts = docs.select(F.col(id_col).alias("id"), F.hash(text).alias("hash"), text.alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    looked_up = stored(
-        texts.mapInArrow(_look_up(model.pairs, model.frequent),
-                         f"row long, id {kind}, n_tokens long, gain double, base double, known long, words array<long>, pairs array<long>"),
-        "scored-texts")
-    open_ = looked_up.select("row", F.explode("words").alias("key"), F.lit(model.unseen).alias("none")).unionByName(
-        looked_up.select("row", F.explode("pairs").alias("key"), F.lit(0.0).alias("none")))
-    rest = open_.join(model.entries, "key", "left").groupBy("row").agg(
-        F.sum(F.coalesce("gain", "none")).alias("more_gain"), F.sum(F.coalesce("base", "none")).alias("more_base"), F.sum("known").alias("more_known"))
-    more = lambda c: F.col(c) + F.coalesce(F.col(f"more_{c}"), F.lit(0))
-    return looked_up.drop("words", "pairs").join(rest, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", more("known").alias("n_known"), more("base").alias("base_score"), (more("gain") + model.start).alias("score"))
+    looked_up = texts.mapInArrow(
+        _look_up(model.pairs, model.frequent, model.unseen),
+        f"id {kind}, text int, key long, n_tokens long, n_known long, own_gain double, own_base double")
+    is_text = F.col("n_tokens") > 0
+    value = lambda c: F.when(is_text, F.col(f"own_{c}")).otherwise(F.coalesce(c, f"own_{c}"))
+    # Repeated rows fall into one group, whose sums are as many times too large.
+    summed = looked_up.join(model.entries, "key", "left").groupBy("id", "text").agg(
+        F.count_if(is_text).alias("copies"), F.sum("n_tokens").alias("n_tokens"),
+        F.sum(F.when(is_text, F.col("n_known")).otherwise((F.coalesce("base", F.lit(0.0)) < 0).cast("long"))).alias("n_known"),
+        F.sum(value("base")).alias("base"), F.sum(value("gain")).alias("gain"))
+    each = lambda c: F.col(c) / F.col("copies")
+    return summed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+        F.col("id").alias(id_col), each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),
+        each("base").alias("base_score"), (each("gain") + model.start).alias("score"))
 
 
 def held_out(id_col: str = "doc_id") -> Column:

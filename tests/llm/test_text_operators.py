@@ -8,6 +8,8 @@ import random
 import re
 import string
 import zlib
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -144,6 +146,42 @@ def test_language_model_probabilities_sum_to_one(spark):
     assert held[0] > held[1]
 
 
+def test_language_model_matches_plain_counts(spark):
+    texts = made_up(60, 11, 1, 30) * 3 + made_up(40, 12, 1, 30)
+    lines = [["<s>", *words_of(t), "</s>"] for t in texts]
+    single = Counter(w for line in lines for w in line[1:])
+    before = Counter(w for line in lines for w in line[:-1])
+    pairs = Counter(p for line in lines for p in pairwise(line))
+    total, size = sum(single.values()), sum(single.values()) + 0.5 * (len(single) + 1)
+    seen = Counter(n for n in pairs.values() if n > 1)
+    seen[1] = total - sum(n for n in pairs.values() if n > 1)
+    share = language_model.discounts(seen)
+    kept = {p: n * share[n] if n in share else n - 0.5 for p, n in pairs.items() if n > 1}
+    alone = lambda w: (single[w] + 0.5) / size
+    after = defaultdict(list)
+    for c, w in kept:
+        after[c].append(w)
+
+    def chance(c, w):
+        if (c, w) in kept:
+            return kept[c, w] / before[c]
+        known = after[c]
+        return alone(w) * ((1 - sum(kept[c, k] for k in known) / before[c]) / (1 - sum(map(alone, known))) if known else 1)
+
+    asked = [*texts[:5], *made_up(20, 13), None, "", "never seen"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(asked)] + [(None, asked[0])] * 3 + [(None, None)], "doc_id long, text string")
+    got = language_model.score_texts(rows, language_model.train_language_model(table(spark, texts))).collect()
+    assert len(got) == len(asked) + 4 and sum(r["doc_id"] is None for r in got) == 4
+    by_id = {r["doc_id"]: r for r in got if r["doc_id"] is not None}
+    for i, t in enumerate(asked):
+        line = ["<s>", *words_of(t), "</s>"]
+        assert (by_id[i]["n_tokens"], by_id[i]["n_known"]) == (len(line) - 1, sum(w in single for w in line[1:]))
+        assert by_id[i]["base_score"] == pytest.approx(sum(math.log10(alone(w)) for w in line[1:]))
+        assert by_id[i]["score"] == pytest.approx(sum(math.log10(chance(c, w)) for c, w in pairwise(line)))
+    repeats = [r["score"] for r in got if r["doc_id"] is None and r["n_tokens"] > 1]
+    assert repeats == pytest.approx([by_id[0]["score"]] * 3)
+
+
 def test_quality_model_separates_made_up_noise(spark):
     good = made_up(150, 8, 20, 60)
     bad = ["".join(random.Random(i).choices("#$%&*|~ ", k=200)) for i in range(150)]
