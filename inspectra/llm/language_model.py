@@ -81,22 +81,23 @@ def _count_pairs(frequent: np.ndarray, repeated: np.ndarray):
 
     def run(batches):
         for batch in batches:
-            parts = []
-            for _, _, split in words.split_column(batch.column(0), words.white_space()):
-                token, before, _ = _tokens(split)
-                keep = found(repeated, token) & (found(repeated, before) | (before == _START))
-                parts.append((token[keep], before[keep]))
-            if not sum(len(p[0]) for p in parts):
+            parts = [_tokens(split)[:2] for _, _, split in words.split_column(batch.column(0), words.white_space())]
+            if not parts:
                 continue
             token, before = (np.concatenate(x) for x in zip(*parts, strict=True))
-            part = np.where(np.isin(before, frequent), token & np.uint64(PARTS - 1), np.uint64(0))
-            order = np.lexsort((token, part, before))
-            token, before, part = token[order], before[order], part[order]
-            new = np.ones(len(token), bool)
-            new[1:] = (token[1:] != token[:-1]) | (before[1:] != before[:-1])
-            at = np.flatnonzero(new)
-            n = np.diff(np.append(at, len(token)))
-            token, before, part = token[at], before[at], part[at]
+            # Words become small numbers in the order of their parts, so that one plain sort groups the pairs.
+            turned, number = np.unique(np.append(token, _START) << np.uint64(56) | np.append(token, _START) >> np.uint64(8), return_inverse=True)
+            word = turned << np.uint64(8) | turned >> np.uint64(56)
+            first = before == _START
+            context = np.where(first, number[-1], np.roll(number[:-1], 1))
+            again = found(repeated, word)
+            keep = again[number[:-1]] & (again[context] | first)
+            pair, n = np.unique(context[keep] << 32 | number[:-1][keep], return_counts=True)
+            if not len(pair):
+                continue
+            context, token = pair >> 32, word[pair & 0xFFFFFFFF]
+            part = np.where(np.isin(word, frequent)[context], token & np.uint64(PARTS - 1), np.uint64(0))
+            before = word[context]
             row = np.ones(len(token), bool)
             row[1:] = (before[1:] != before[:-1]) | (part[1:] != part[:-1])
             start = np.flatnonzero(row)
@@ -198,9 +199,10 @@ def _look_up(pairs: np.ndarray, frequent: np.ndarray, unseen: float):
                 spread = batch.column(1).slice(low, high - low).to_numpy().astype(np.uint64) ^ (texts.astype(np.uint64) << np.uint64(32))
                 owner, key, none = [texts], [words.mix(spread)], []
                 for names, is_word in ((token, True), (_pair_keys(before, token), False)):
-                    at = np.searchsorted(keys[:-1], names)
-                    hit = keys[at] == names
-                    at[~hit] = len(keys) - 1
+                    once, again = np.unique(names, return_inverse=True)
+                    at = np.searchsorted(keys[:-1], once)
+                    at = np.where(keys[at] == once, at, len(keys) - 1)[again]
+                    hit = at < len(keys) - 1
                     for k, value in enumerate((gain[at], base[at], hit & is_word)):
                         sums[k] += np.add.reduceat(value.astype(float), first[:-1])
                     rest = np.flatnonzero(~hit if is_word else ~hit & found(pairs, names))
