@@ -491,10 +491,11 @@ def clean_raw_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def file_run_report(spark: SparkSession, base: str) -> DataFrame:
-    """Per raw window file: cleaned or failed with its error, then totals."""
+    """Clean every raw window without a clean file yet; report each file's outcome, then totals."""
     work = new_work_dir(spark, "report")
-    raw_root = _land_raw(spark, base, work)
-    return runs.report_with_totals(runs.raw_file_report(spark, raw_root))
+    pending = incremental.unprocessed_files(Tables(spark, base).bucket_objects)
+    report = runs.clean_raw_files(spark, _land_raw(spark, base, work), f"{work}/clean", pending=pending)
+    return runs.report_with_totals(report.join(pending.select(F.col("name").alias("file")), "file", "left_semi"))
 
 
 def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:

@@ -1,88 +1,65 @@
-"""Batch runs over raw window files: per-file validation, cleaning, and the audit of removed rows.
+"""Batch runs over raw window files: per-file outcomes, cleaning, and the audit of removed rows.
 
-Raw files are validated in one distributed scan: each file's header is its
-first parsed row (files are read whole, so row order within a file holds),
-and malformed records are caught by Spark's permissive CSV parsing.  Files
-that fail are reported with their error and withheld from the clean output
-by a semi join on the files that passed; the others are cleaned together.
+Raw files are parsed once, each by its own header, into a checkpoint that both
+the report and the cleaning read.  Files that cannot be parsed are reported with their error and
+withheld from the clean output; the others are cleaned together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from inspectra.functions.text import feed_day
 from inspectra.operators import cleaning
 from inspectra.schema import FEED_COLUMNS, FILE_COL, SEQ_COL
-from inspectra.sources.csv_files import READ_OPTIONS, read_window_csv, write_window_csv
+from inspectra.session import checkpoint_root
+from inspectra.sources.csv_files import file_headers, read_csv_by_header, window_names, write_window_csv
 
-CORRUPT = "_corrupt_record"
-EXPECTED_HEADER: tuple[str, ...] = (*FEED_COLUMNS, SEQ_COL)
+MALFORMED = "_malformed"
 
 
-def raw_file_report(spark: SparkSession, root: str, header: Sequence[str] = EXPECTED_HEADER) -> DataFrame:
+def parse_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows in the feed's layout, with their window, place and, if malformed, their text; parsed once."""
+    checkpoint_root(spark)
+    rows = read_csv_by_header(spark, root, malformed_col=MALFORMED)
+    place = F.coalesce(F.col(SEQ_COL).try_cast("long"), F.col("_row")) if SEQ_COL in rows.columns else F.col("_row")
+    return cleaning.enforce_column_layout(rows.withColumn(SEQ_COL, place), keep=(FILE_COL, SEQ_COL, MALFORMED)).checkpoint()
+
+
+def raw_file_report(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Per raw window file: status ``ok`` or ``failed``, the error, and its data rows.
 
-    A file fails when its header differs from the expected layout or any of
-    its records cannot be parsed into that layout.
+    Columns may come in any order, be missing or be unknown.  A file fails when it has
+    no header, or when any of its records has more or fewer fields than its header.
+    A window stored as several part files fails if any part does.  ``parsed`` saves parsing again.
     """
-    cols = [f"c{i}" for i in range(len(header))]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in cols] + [T.StructField(CORRUPT, T.StringType())])
-    opts = {k: v for k, v in READ_OPTIONS.items() if k not in ("header", "enforceSchema", "mode")}
-    raw = (
-        spark.read.options(**opts)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .schema(schema)
-        .csv(root)
-        .select("*", F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_row"))
-    )
-    first = F.min_by(F.struct(*cols), F.col("_row")).alias("_head")
-    per = raw.groupBy("_path", FILE_COL).agg(
-        first,
-        (F.count(F.lit(1)) - 1).alias("rows"),
-        F.count_if(F.col(CORRUPT).isNotNull()).alias("_bad"),
-    )
-    got = F.concat_ws(",", *[F.col(f"_head.{c}") for c in cols])
-    per = per.select(FILE_COL, "rows", "_bad", F.when(got != F.lit(",".join(header)), got).alias("_wrong"))
-    # A window may be stored as several part files; it fails if any part does.
-    win = per.groupBy(FILE_COL).agg(
-        F.sum("rows").alias("rows"), F.sum("_bad").alias("_bad"), F.min("_wrong").alias("_wrong")
-    )
-    error = (
-        F.when(F.col("_wrong").isNotNull(), F.concat(F.lit("unexpected header: "), F.col("_wrong")))
-        .when(F.col("_bad") > 0, F.concat(F.col("_bad").cast("string"), F.lit(" malformed records")))
-    )
-    return win.select(
+    parsed = parse_raw_files(spark, root) if parsed is None else parsed
+    found = parsed.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(MALFORMED).isNotNull()).alias("_bad"))
+    headed = file_headers(spark, root).where("header != ''").select(FILE_COL).distinct().withColumn("_headed", F.lit(True))
+    error = F.when(F.col("_headed").isNull(), F.lit("no header")).when(
+        F.col("_bad") > 0, F.concat(F.col("_bad").cast("string"), F.lit(" records do not match the header")))
+    report = window_names(spark, root).join(found, FILE_COL, "left").join(headed, FILE_COL, "left")
+    return report.select(
         F.col(FILE_COL).alias("file"),
         F.when(error.isNull(), F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
         error.alias("error"),
-        F.col("rows").cast("long").alias("rows"),
-    )
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+    ).checkpoint()
 
 
 def report_with_totals(report: DataFrame) -> DataFrame:
-    """The per-file report followed by totals: files, succeeded, failed and rows of good files."""
-    per = report.select(F.lit("file").alias("kind"), "file", "status", "error", "rows")
+    """The per-file report, then one row of totals: files, succeeded, failed, and the rows of good files."""
     totals = report.agg(
+        F.coalesce(F.sum(F.when(F.col("status") == "ok", F.col("rows"))), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("files"),
-        F.count_if(F.col("status") == "ok").alias("ok"),
+        F.count_if(F.col("status") == "ok").alias("succeeded"),
         F.count_if(F.col("status") != "ok").alias("failed"),
-        F.coalesce(F.sum(F.when(F.col("status") == "ok", F.col("rows"))), F.lit(0)).alias("rows"),
-    ).select(
-        F.lit("total").alias("kind"),
-        F.lit(None).cast("string").alias("file"),
-        F.concat(F.col("ok").cast("string"), F.lit(" ok")).alias("status"),
-        F.concat(F.col("failed").cast("string"), F.lit(" failed of "), F.col("files").cast("string")).alias("error"),
-        F.col("rows").cast("long").alias("rows"),
-    )
-    return per.unionByName(totals)
+    ).withColumn("kind", F.lit("total"))
+    return report.withColumn("kind", F.lit("file")).unionByName(totals, allowMissingColumns=True).select(
+        "kind", "file", "status", "error", "rows", "files", "succeeded", "failed")
 
 
 def clean_raw_files(
@@ -91,17 +68,17 @@ def clean_raw_files(
     clean_root: str,
     pending: DataFrame | None = None,
 ) -> DataFrame:
-    """Clean the raw window files that passed validation (and are pending) into clean windows.
+    """Clean the raw window files that can be parsed (and are pending) into clean windows.
 
     ``pending`` (a ``name`` column) limits the run to files not yet cleaned.
     Duplicates are dropped within each file only.  Returns the file report.
     """
-    report = raw_file_report(spark, raw_root)
+    parsed = parse_raw_files(spark, raw_root)
+    report = raw_file_report(spark, raw_root, parsed)
     good = report.filter(F.col("status") == "ok").select(F.col("file").alias(FILE_COL))
     if pending is not None:
         good = good.join(pending.select(F.col("name").alias(FILE_COL)), FILE_COL, "left_semi")
-    raw = read_window_csv(spark, raw_root).join(good, FILE_COL, "left_semi")
-    clean = cleaning.clean_pipeline(raw)
+    clean = cleaning.clean_pipeline(parsed.drop(MALFORMED).join(good, FILE_COL, "left_semi"))
     write_window_csv(clean.withColumns({c: F.col(c).cast("string") for c in FEED_COLUMNS}), clean_root)
     return report
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,34 +89,65 @@ def read_window_csv(
 
 
 def file_headers(spark: SparkSession, root: str) -> DataFrame:
-    """Each CSV file under ``root`` with its first line; a header has no line breaks inside its names."""
-    lines = spark.read.text(root).select(
+    """Each CSV file under ``root`` with its window and first line; a header has no line breaks inside its names."""
+    lines = spark.read.text(root)
+    window = F.col(FILE_COL).cast("string") if FILE_COL in lines.columns else F.col("_metadata.file_name")
+    lines = lines.select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"), "value",
+        F.monotonically_increasing_id().alias("_row"), "value", window.alias(FILE_COL),
     )
-    return lines.where("_block = 0").groupBy("path").agg(F.min_by("value", "_row").alias("header"))
+    return lines.where("_block = 0").groupBy("path", FILE_COL).agg(F.min_by("value", "_row").alias("header"))
 
 
-def read_csv_by_header(spark: SparkSession, root: str, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+def read_csv_by_header(
+    spark: SparkSession, root: str, columns: Sequence[str] = FEED_COLUMNS, malformed_col: str | None = None
+) -> DataFrame:
     """Read raw CSVs whose headers may differ in column set and order, binding columns by name.
 
     Files are grouped by distinct header (a handful of layouts, however many
-    files); each group is read with its own header as schema, and the groups
+    files); each group is read by position under its own header, and the groups
     are unioned by name.  Columns a file lacks are NULL; an empty field is
-    NULL.  Every value stays text.
+    NULL.  Every value stays text.  A column without a name keeps its place but
+    is not read; of columns with the same name the first is.  Files without a header give no rows.
+
+    With ``malformed_col``, three columns follow: that one holds the text of a record with more or
+    fewer fields than its header, ``_file`` the window, and ``_row`` numbers that rise along each file.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
     for row in file_headers(spark, root).collect():
         cells = next(csv.reader([row["header"].lstrip("\ufeff")]), [])
-        # A column without a name keeps its place but is not read.
-        groups.setdefault(tuple(c or f"_unnamed_{i}" for i, c in enumerate(cells)), []).append(row["path"])
+        if cells:
+            groups.setdefault(tuple(cells), []).append(unquote(row["path"]))
     opts = {k: v for k, v in READ_OPTIONS.items() if k not in ("enforceSchema", "mode")}
+    text = T.StringType()
     out = None
     for header, paths in sorted(groups.items()):
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        part = spark.read.options(**opts).option("enforceSchema", "true").schema(schema).csv(paths)
-        part = part.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in header if not c.startswith("_unnamed_")])
+        places: dict[str, int] = {}
+        for i, name in enumerate(header):
+            if name and name.lower() not in map(str.lower, places):
+                places[name] = i
+        in_windows = all(f"/{FILE_COL}=" in p for p in paths)
+        schema = T.StructType([T.StructField(f"c{i}", text) for i in range(len(header))])
+        if malformed_col:
+            schema.add(malformed_col, text)
+        if in_windows:
+            schema.add(FILE_COL, text)
+        reader = spark.read.options(**opts).option("enforceSchema", "true").option("basePath", root)
+        part = reader.option("columnNameOfCorruptRecord", malformed_col or "_malformed").schema(schema).csv(paths)
+        picked = [F.when(F.col(f"c{i}") != "", F.col(f"c{i}")).alias(name) for name, i in places.items()]
+        if malformed_col:
+            window = F.col(FILE_COL) if in_windows else F.col("_metadata.file_name")
+            picked += [F.col(malformed_col), window.alias(FILE_COL), F.monotonically_increasing_id().alias("_row")]
+        part = part.select(*picked)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     if out is None:
-        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+        extra = [T.StructField(malformed_col, text), T.StructField(FILE_COL, text), T.StructField("_row", T.LongType())] if malformed_col else []
+        return spark.createDataFrame([], T.StructType([T.StructField(c, text) for c in columns] + extra))
     return out
+
+
+def window_names(spark: SparkSession, root: str) -> DataFrame:
+    """The window (``_file``) of every file under ``root``, files without any content included."""
+    paths = [unquote(p) for p in spark.read.text(root).inputFiles()]
+    names = {p.split(f"/{FILE_COL}=")[1].split("/")[0] if f"/{FILE_COL}=" in p else p.rsplit("/", 1)[1] for p in paths}
+    return spark.createDataFrame([(unquote(n),) for n in sorted(names)], f"{FILE_COL} string")

@@ -57,7 +57,35 @@ def test_file_report_withholds_a_broken_file(spark):
     assert report["good.csv"]["status"] == "ok" and report["good.csv"]["rows"] == 1
     assert report["bad.csv"]["status"] == "failed" and "header" in report["bad.csv"]["error"]
     totals = runs.report_with_totals(runs.raw_file_report(spark, root)).filter("kind = 'total'").first()
-    assert totals["status"] == "1 ok"
+    assert (totals["files"], totals["succeeded"], totals["failed"], totals["rows"]) == (2, 1, 1, 1)
+
+
+def test_raw_files_with_other_layouts_are_cleaned_and_broken_ones_reported(spark):
+    import os
+
+    work = scratch()
+    # Made-up raw files: columns in another order, some missing, one without a name, 300 columns, no content, and a long record.
+    files = {
+        "reordered.csv": ",".join(reversed(FEED_COLUMNS)) + "\n" + "," * (len(FEED_COLUMNS) - 2) + "JOE,1\n",
+        "missing.csv": "camis,dba\n2,ANN\n",
+        "blank.csv": ",camis,dba\n0,3,BOB\n",
+        "wide.csv": ",".join([*(f"x{i}" for i in range(298)), "camis", "dba"]) + "\n" + "," * 298 + "4,EVE\n",
+        "empty.csv": "",
+        "long.csv": "camis,dba\n5,TOM,more\n6,KIM\n",
+    }
+    for name, text in files.items():
+        os.makedirs(f"{work}/raw/_file={name}")
+        with open(f"{work}/raw/_file={name}/part-0.csv", "w") as fh:
+            fh.write(text)
+    report = runs.clean_raw_files(spark, f"{work}/raw", f"{work}/clean")
+    errors = {r["file"]: r["error"] for r in report.collect()}
+    good = {n: None for n in ("reordered.csv", "missing.csv", "blank.csv", "wide.csv")}
+    assert errors == {**good, "empty.csv": "no header", "long.csv": "1 records do not match the header"}
+    clean = csv_files.read_window_csv(spark, f"{work}/clean").collect()
+    assert sorted((r["_file"], r["camis"], r["dba"]) for r in clean) == [
+        ("blank.csv", "3", "Bob"), ("missing.csv", "2", "Ann"), ("reordered.csv", "1", "Joe"), ("wide.csv", "4", "Eve")]
+    total = runs.report_with_totals(report).where("kind = 'total'").first()
+    assert (total["files"], total["succeeded"], total["failed"], total["rows"]) == (6, 4, 2, 4)
 
 
 def test_json_scan_ignores_error_bodies_and_matches_keys_exactly(spark):
