@@ -7,6 +7,10 @@ stands only if the paragraph also holds most word pairs of one of the family's n
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
@@ -46,6 +50,10 @@ NOTICES = {
     ],
 }
 FAMILIES = ["unknown", *NOTICES]
+#: Words of the notices that ordinary text is full of.
+EVERYDAY = set("0 2 3 4 a and any are be by can charge code copy file following for form forms free general in is it may modify not "
+               "obtaining of or person program project provided public released source subject terms that the this to under use version with "
+               "without work you".split())
 
 
 def _with_features(rows: DataFrame, text: Column) -> DataFrame:
@@ -55,6 +63,38 @@ def _with_features(rows: DataFrame, text: Column) -> DataFrame:
     return hashed.transform(paired.withColumn("terms", F.concat("words", "pairs")))
 
 
+def _within(key: str, word: str) -> bool:
+    return key in word if len(key) > 4 else key == word
+
+
+def _needed_words(min_overlap: float) -> list[str]:
+    """Words of which every paragraph that shares ``min_overlap`` of any notice's word pairs has at least one.
+
+    From each notice, words are taken until the pairs without one are too few to reach the
+    overlap alone.  Long words also count inside others; everyday words are the last choice.
+    """
+    needed = ["license"]
+    for notice in (n for notices in NOTICES.values() for n in notices):
+        words = "".join(c if c.isalnum() else " " for c in notice.lower()).split()
+        pairs = left = set(pairwise(words))
+        while True:
+            left = {p for p in left if not any(_within(k, w) for k in needed for w in p)}
+            if len(left) < min_overlap * len(pairs):
+                break
+            covered = lambda w: sum(any(_within(w, v) for v in p) for p in left)
+            needed.append(max(sorted({w for p in left for w in p}), key=lambda w: (w not in EVERYDAY, len(w) > 4, covered(w), len(w))))
+    return needed
+
+
+def _has_any(text: Column, words: list[str]) -> Column:
+    """True if a text holds one of the words in any case; it is lower-cased once for all of them."""
+    def holds(lowered: Column, word: str) -> Column:
+        inside = lowered.contains(word)
+        return inside if len(word) > 4 else inside & lowered.rlike(rf"(?<![\p{{L}}\p{{N}}]){word}(?![\p{{L}}\p{{N}}])")
+
+    return F.exists(F.array(F.lower(text)), lambda t: reduce(or_, (holds(t, w) for w in words)))
+
+
 def train_license_model(paragraphs: DataFrame, ordinary: int = 2000) -> LogisticRegressionModel:
     """Fit on the notices and on ``ordinary`` paragraphs, drawn by hash, that do not speak of licences.
 
@@ -63,7 +103,7 @@ def train_license_model(paragraphs: DataFrame, ordinary: int = 2000) -> Logistic
     the ordinary paragraphs, which are then stored, as fitting reads them many times.
     """
     spark = paragraphs.sparkSession
-    usable = paragraphs.where(~F.lower("paragraph").rlike("licen[cs]|copyright|redistribut|permission")).select("paragraph", F.xxhash64("paragraph").alias("hash"))
+    usable = paragraphs.where(~_has_any(F.col("paragraph"), ["licenc", "licens", "copyright", "redistribut", "permission"])).select("paragraph", F.xxhash64("paragraph").alias("hash"))
     smallest = usable.select("hash").distinct().orderBy("hash").limit(ordinary).agg(F.max("hash")).first()[0]
     drawn = stored(usable.where(F.col("hash") <= F.lit(smallest)).select("paragraph").distinct(), "ordinary-paragraphs")
     plain = drawn.select(F.lit(0.0).alias("label"), "paragraph").union(
@@ -81,10 +121,14 @@ def scan_licenses(docs: DataFrame, model: LogisticRegressionModel, id_col: str =
 
     Returns the id, ``paragraph_no`` (from 0), ``family``, ``probability``, ``overlap`` (share
     of the nearest notice's word pairs found in the paragraph) and ``paragraph``.  A paragraph is a
-    line.  NULL and empty texts have none; repeated rows are reported one by one.
+    line.  NULL and empty texts have none; repeated rows are reported one by one.  Only paragraphs
+    that can reach ``min_overlap`` are scored, and no others could be reported.
     """
     spark = docs.sparkSession
-    paragraphs = docs.select(F.col(id_col), F.posexplode(F.split(text_col, "\n", -1)).alias("paragraph_no", "paragraph")).where("length(paragraph) > 0")
+    possible = lambda text: _has_any(F.col(text), _needed_words(min_overlap)) if min_overlap > 0 else F.lit(True)
+    paragraphs = (
+        docs.where(possible(text_col)).select(F.col(id_col), F.posexplode(F.split(text_col, "\n", -1)).alias("paragraph_no", "paragraph"))
+        .where("length(paragraph) > 0").where(possible("paragraph")))
     scored = model.transform(_with_features(paragraphs, F.col("paragraph")))
     hits = scored.where(F.col("prediction") > 0).select(
         id_col, "paragraph_no", "paragraph", "pairs", F.col("prediction").cast("int").alias("family_no"),

@@ -212,6 +212,15 @@ def test_licences_are_found_and_named(spark):
     assert [(r["doc_id"], r["paragraph_no"], r["family"]) for r in found] == [(62, 1, "MIT"), (63, 0, "Apache")]
 
 
+@pytest.mark.parametrize("overlap", [0.3, 0.6, 1.0])
+def test_every_paragraph_near_a_notice_has_a_needed_word(overlap):
+    needed = licenses._needed_words(overlap)
+    for notice in (n for notices in licenses.NOTICES.values() for n in notices):
+        pairs = set(pairwise("".join(c if c.isalnum() else " " for c in notice.lower()).split()))
+        without = [p for p in pairs if not any(licenses._within(k, w) for k in needed for w in p)]
+        assert len(without) < overlap * len(pairs)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
