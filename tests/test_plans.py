@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from inspectra import jobs
 from inspectra.plans import dashboard
@@ -68,3 +69,25 @@ def test_first_row_picks_and_rollups_use_aggregates_not_windows(spark, sf0001, n
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     assert "Window" not in text.replace("WindowGroupLimit", ""), name
     assert "partial_" in text, name
+
+
+def test_a_hot_hub_is_split_over_tasks(spark):
+    from inspectra.plans.clusters import join_one
+
+    # A third of the rows share one made-up hub.
+    rows = spark.range(0, 300_000, 1, 16).selectExpr("id AS camis", "IF(id % 3 = 0, 'hot', CAST(id AS STRING)) AS hub")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = join_one(rows, rows.groupBy("hub").agg(F.min("camis").alias("_m")), "hub")
+        assert len(joined.collect()) == 300_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
