@@ -209,7 +209,25 @@ def test_licences_are_found_and_named(spark):
     docs = table(spark, texts)
     model = licenses.train_license_model(docs.select(F.explode(F.split("text", "\n")).alias("paragraph")))
     found = licenses.scan_licenses(docs, model).orderBy("doc_id").collect()
-    assert [(r["doc_id"], r["paragraph_no"], r["family"]) for r in found] == [(62, 1, "MIT"), (63, 0, "Apache")]
+    assert [(r["doc_id"], r["paragraph_no"], r["family"]) for r in found] == [(62, 0, "MIT"), (63, 0, "Apache")]
+
+
+def test_wrapped_and_short_licence_notices_are_found(spark):
+    ordinary = made_up(60, 14, 60, 80)
+    notices = {
+        "GPL": ["This program is free software: you can redistribute it and/or modify it under\nthe terms of the GNU General Public License as published by the Free Software\nFoundation.",
+                "Licensed under the GPLv3.", "# SPDX-License-Identifier: GPL-2.0-only"],
+        "LGPL": ["This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation."],
+        "BSD": ["# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n# are met:"],
+        "ISC": ["Licensed under the ISC License."],
+        "MIT": ["// SPDX-License-Identifier: MIT", f"{ordinary[0]}\n{ordinary[1]}\nThis package is available under the\nMIT License.\n{ordinary[2]}"],
+        "Apache": ["Licensed under the Apache\nLicense, Version 2.0"],
+    }
+    expected = [(f, n) for f, group in notices.items() for n in group]
+    docs = table(spark, [f"{ordinary[3]}\n \n\n{n}" for _, n in expected] + ["We sat under the tree near the MIT.", "An identifier of a license."])
+    model = licenses.train_license_model(spark.createDataFrame([(t,) for t in ordinary], "paragraph string"))
+    found = licenses.scan_licenses(docs.union(docs.where("doc_id = 0")), model).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["paragraph_no"], r["family"]) for r in found] == [(0, 1, "GPL")] + [(i, 1, f) for i, (f, _) in enumerate(expected)]
 
 
 @pytest.mark.parametrize("overlap", [0.3, 0.6, 1.0])
