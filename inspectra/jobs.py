@@ -485,9 +485,7 @@ def clean_raw_files(spark: SparkSession, base: str) -> DataFrame:
     written = csv_files.read_window_csv(spark, f"{work}/clean").groupBy(F.col("_file").alias("file")).agg(
         F.count(F.lit(1)).alias("clean_rows")
     )
-    return report.join(pending.select(F.col("name").alias("file")), "file", "left_semi").join(
-        written, "file", "left"
-    ).select("file", "status", "error", F.col("rows").alias("raw_rows"), F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"))
+    return runs.pending_report(report, pending).join(written, "file", "left").select("file", "status", "error", F.col("rows").alias("raw_rows"), F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"))
 
 
 def file_run_report(spark: SparkSession, base: str) -> DataFrame:
@@ -495,7 +493,7 @@ def file_run_report(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "report")
     pending = incremental.unprocessed_files(Tables(spark, base).bucket_objects)
     report = runs.clean_raw_files(spark, _land_raw(spark, base, work), f"{work}/clean", pending=pending)
-    return runs.report_with_totals(report.join(pending.select(F.col("name").alias("file")), "file", "left_semi"))
+    return runs.report_with_totals(runs.pending_report(report, pending))
 
 
 def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:

@@ -50,6 +50,16 @@ def raw_file_report(spark: SparkSession, root: str, parsed: DataFrame | None = N
     ).checkpoint()
 
 
+def pending_report(report: DataFrame, pending: DataFrame) -> DataFrame:
+    """The outcome of every pending file (a ``name`` column); one that the run could not read has failed."""
+    return pending.select(F.col("name").alias("file")).distinct().join(report, "file", "left").select(
+        "file",
+        F.coalesce("status", F.lit("failed")).alias("status"),
+        F.when(F.col("status").isNull(), F.lit("no readable file")).otherwise(F.col("error")).alias("error"),
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+    )
+
+
 def report_with_totals(report: DataFrame) -> DataFrame:
     """The per-file report, then one row of totals: files, succeeded, failed, and the rows of good files."""
     totals = report.agg(

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from inspectra.operators import cleaning, loading, runs
+from inspectra.operators import cleaning, incremental, loading, runs
 from inspectra.schema import FEED_COLUMNS, STORE_TABLES
 from inspectra.sources import api_pages, csv_files, replica
 from inspectra.sources.store import Store
@@ -325,6 +325,20 @@ def test_clean_raw_files_equals_the_pipeline_on_pending_windows(spark, sf0001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_every_pending_raw_file_is_reported(spark, sf0001):
+    from inspectra import jobs
+
+    pending = {r["name"] for r in incremental.unprocessed_files(read_table(spark, sf0001, "bucket_objects")).collect()}
+    landed = {r["_file"] for r in read_table(spark, sf0001, "inspection_feed").select("_file").distinct().collect()}
+    expected = {n: ("ok", None) if n in landed else ("failed", "no readable file") for n in pending}
+    assert pending - landed
+    report = jobs.file_run_report(spark, sf0001).collect()
+    assert {r["file"]: (r["status"], r["error"]) for r in report if r["kind"] == "file"} == expected
+    total = next(r for r in report if r["kind"] == "total")
+    assert (total["files"], total["failed"]) == (len(pending), len(pending - landed))
+    assert {r["file"]: (r["status"], r["error"]) for r in jobs.clean_raw_files(spark, sf0001).collect()} == expected
+
+
 def test_cleaning_audit_matches_step_by_step_counts(spark, sf0001):
     import datetime as dt
 
