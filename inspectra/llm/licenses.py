@@ -1,7 +1,7 @@
 """Find licence notices in documents with a trained paragraph classifier.
 
 A logistic regression over hashed words and word pairs tells licence families
-apart; ordinary paragraphs of the corpus are its unknown class.  A prediction
+apart; ordinary paragraphs of the corpus are its unknown class, whose cut is set on text kept out of the fit.  A prediction
 stands only if the text also holds most word pairs of one of the family's notices.
 
 Neighbouring lines form one paragraph, as notices are often wrapped over lines.  A paragraph
@@ -10,6 +10,7 @@ is judged in overlapping passages, so a notice is found however much text surrou
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -158,12 +159,31 @@ def train_license_model(paragraphs: DataFrame, ordinary: int = 2000) -> Logistic
     amid = drawn.withColumn("notice_no", F.pmod(F.hash("paragraph"), F.lit(len(named)))).join(F.broadcast(notices), "notice_no").select(
         "label", F.concat_ws(" ", F.slice(words, 1, half), "notice", F.slice(words, half + 1, half)).alias("paragraph"))
     counted = plain.withColumn("weight", F.lit(0.2)).union(alone.union(amid).withColumn("weight", F.lit(5.0)))
+    # Short made-up sentences and bare notices are always learnt from.
+    kept_out = F.pmod(F.xxhash64("paragraph"), F.lit(5)) == 0
+    judged = drawn.select(F.lit(0.0).alias("label"), "paragraph").union(amid).where(kept_out)
+    learnt = counted.join(F.broadcast(judged.select("paragraph")), "paragraph", "left_anti")
     fitted = LogisticRegression(regParam=0.001, maxIter=60, family="multinomial", weightCol="weight")
-    return fitted.fit(_with_features(counted, F.col("paragraph")).coalesce(1))
+    model = fitted.fit(_with_features(learnt, F.col("paragraph")).coalesce(1))
+    return model.setThresholds([1.0] + [_unknown_cut(model, judged)] * len(NOTICES))
+
+
+def _unknown_cut(model: LogisticRegressionModel, judged: DataFrame) -> float:
+    """How many times likelier than the unknown class a family must be.
+
+    It lies halfway, in logarithms, between the odds that 99% of the ordinary paragraphs stay
+    below and those that 99% of the notices exceed; without either kind it is one.
+    """
+    chance = vector_to_array("probability")
+    odds = F.log(F.array_max(F.slice(chance, 2, len(NOTICES))) + 1e-12) - F.log(chance[0] + 1e-12)
+    scored = model.transform(_with_features(judged, F.col("paragraph"))).select("label", odds.alias("odds"))
+    ordinary, notices = scored.agg(
+        F.percentile(F.when(F.col("label") == 0, F.col("odds")), F.lit(0.99)), F.percentile(F.when(F.col("label") > 0, F.col("odds")), F.lit(0.01))).first()
+    return 1.0 if ordinary is None or notices is None else math.exp((ordinary + notices) / 2)
 
 
 def scan_licenses(docs: DataFrame, model: LogisticRegressionModel, id_col: str = "doc_id", text_col: str = "text",
-                  min_probability: float = 0.5, min_overlap: float = 0.6) -> DataFrame:
+                  min_overlap: float = 0.6) -> DataFrame:
     """One row for each paragraph and licence family of which it holds a notice.
 
     Returns the id, ``paragraph_no`` (from 0), ``family``, ``probability``, ``overlap`` (share
@@ -185,7 +205,7 @@ def scan_licenses(docs: DataFrame, model: LogisticRegressionModel, id_col: str =
     scored = model.transform(_with_features(passages, F.col("passage")))
     hits = scored.where(F.col("prediction") > 0).select(
         "id", "text", "paragraph_no", "passage_no", "passage", "pairs", F.col("prediction").cast("int").alias("family_no"),
-        F.array_max(vector_to_array("probability")).alias("probability")).where(F.col("probability") >= min_probability)
+        vector_to_array("probability")[F.col("prediction").cast("int")].alias("probability"))
     notices = spark.createDataFrame([(i, n) for i, f in enumerate(FAMILIES) if i for n in NOTICES[f]], "family_no int, notice string")
     notices = _with_features(notices, F.col("notice")).select("family_no", F.array_distinct("pairs").alias("notice_pairs"))
     by_family = notices.groupBy("family_no").agg(F.collect_list("notice_pairs").alias("notices"))

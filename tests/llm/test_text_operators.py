@@ -230,6 +230,17 @@ def test_wrapped_and_short_licence_notices_are_found(spark):
     assert [(r["doc_id"], r["paragraph_no"], r["family"]) for r in found] == [(0, 1, "GPL")] + [(i, 1, f) for i, (f, _) in enumerate(expected)]
 
 
+def test_the_cut_of_unknown_text_parts_unseen_text_from_unseen_notices(spark):
+    ordinary = made_up(300, 15, 30, 60)
+    model = licenses.train_license_model(spark.createDataFrame([(t,) for t in ordinary], "paragraph string"))
+    unknown, *families = model.getThresholds()
+    assert unknown == 1 and len(set(families)) == 1 and families[0] not in (0, 1)
+    unseen = made_up(100, 16, 30, 60)
+    rows = spark.createDataFrame([(t + end,) for t in unseen for end in ("", " Released under the MIT License.")], "paragraph string")
+    called = [r["prediction"] > 0 for r in model.transform(licenses._with_features(rows, F.col("paragraph"))).collect()]
+    assert sum(called[::2]) <= 3 and sum(called[1::2]) >= 97
+
+
 @pytest.mark.parametrize("overlap", [0.3, 0.6, 1.0])
 def test_every_paragraph_near_a_notice_has_a_needed_word(overlap):
     needed = licenses._needed_words(overlap)
