@@ -1,6 +1,6 @@
 """Katz backoff language model, counted over a whole corpus and kept in tables.
 
-A word pair seen at least twice has its Good-Turing discounted relative
+A word pair seen in training, be it once, has its Good-Turing discounted relative
 frequency; the probability that this leaves a context goes to all other words,
 in proportion to their single-word probability.  Backoff weights are worked out from
 the table itself, so each context's probabilities sum to exactly one.
@@ -27,8 +27,8 @@ from inspectra.llm.shared import bitmap, documents, found, rejoin, stored
 FREQUENT = 1 / (1 << 17)
 #: Words and pairs of at least this share are held by every task; there are at most twice as many as its inverse (96 MB).
 HELD = 1 / (1 << 21)
-#: Bits of the bitmaps of known pairs and of repeated words.
-BITS, WORD_BITS = 1 << 27, 1 << 25
+#: Bits of the bitmap of known pairs.
+BITS = 1 << 27
 #: Pairs seen more often than this keep their count, less half a one.
 DISCOUNTED = 5
 #: Parts into which the pairs of a frequent context are dealt.
@@ -73,11 +73,8 @@ def _count_words(batches):
             yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n)], names=["word", "n"])
 
 
-def _count_pairs(frequent: np.ndarray, repeated: np.ndarray):
-    """Successors of each word in a batch, as one row of lists for each context and part.
-
-    A pair can only repeat if both of its words do, so the others are left out.
-    """
+def _count_pairs(frequent: np.ndarray):
+    """Successors of each word in a batch, as one row of lists for each context and part."""
 
     def run(batches):
         for batch in batches:
@@ -90,11 +87,7 @@ def _count_pairs(frequent: np.ndarray, repeated: np.ndarray):
             word = turned << np.uint64(8) | turned >> np.uint64(56)
             first = before == _START
             context = np.where(first, number[-1], np.roll(number[:-1], 1))
-            again = found(repeated, word)
-            keep = again[number[:-1]] & (again[context] | first)
-            pair, n = np.unique(context[keep] << 32 | number[:-1][keep], return_counts=True)
-            if not len(pair):
-                continue
+            pair, n = np.unique(context << 32 | number[:-1], return_counts=True)
             context, token = pair >> 32, word[pair & 0xFFFFFFFF]
             part = np.where(np.isin(word, frequent)[context], token & np.uint64(PARTS - 1), np.uint64(0))
             before = word[context]
@@ -117,10 +110,10 @@ def _name_pairs(batches):
 
 
 def discounts(seen: dict[int, int]) -> dict[int, float]:
-    """Share that a pair seen 2 to ``DISCOUNTED`` times keeps, from the number of pairs seen once, twice and so on."""
+    """Share that a pair seen up to ``DISCOUNTED`` times keeps, from the number of pairs seen once, twice and so on."""
     k, out = DISCOUNTED, {}
     tail = (k + 1) * seen.get(k + 1, 0) / max(seen.get(1, 0), 1)
-    for r in range(2, k + 1):
+    for r in range(1, k + 1):
         better = (r + 1) * seen.get(r + 1, 0) / max(seen.get(r, 0), 1) / r
         share = (better - tail) / (1 - tail) if tail < 1 else 0.0
         out[r] = share if 0 < share < 1 else (r - 0.5) / r  # too few pairs to estimate from
@@ -139,16 +132,14 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
     size = total + 0.5 * (distinct + 1)
     frequent = counted.where(F.col("n") >= max(total * FREQUENT, 2)).select("word").toArrow()["word"].to_numpy().view(np.uint64)
 
-    repeated = bitmap(counted.where("n > 1"), "word", WORD_BITS)
-    lists = texts.mapInArrow(_count_pairs(np.append(frequent, _START), repeated), "context long, part int, words array<long>, counts array<int>")
-    repeats = (
+    lists = texts.mapInArrow(_count_pairs(np.append(frequent, _START)), "context long, part int, words array<long>, counts array<int>")
+    seen_pairs = (
         lists.repartition("context", "part")
         .select("context", "part", F.explode(F.arrays_zip("words", "counts")).alias("next"))
         .groupBy("context", "part", F.col("next.words").alias("word")).agg(F.sum("next.counts").alias("n"))
-        .where("n > 1").select("context", "word", "n"))
-    pairs = stored(rejoin(repeats, counted.select("word", F.col("n").alias("word_n")), ["word"]), "pair-counts")
+        .select("context", "word", "n"))
+    pairs = stored(rejoin(seen_pairs, counted.select("word", F.col("n").alias("word_n")), ["word"]), "pair-counts")
     seen = {r["n"]: r["pairs"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("pairs")).collect()}
-    seen[1] = total - (pairs.agg(F.sum("n")).first()[0] or 0)  # each token ends one pair
     kept = F.col("n") - 0.5
     for r, share in discounts(seen).items():
         kept = F.when(F.col("n") == r, r * share).otherwise(kept)

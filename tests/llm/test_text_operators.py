@@ -153,10 +153,8 @@ def test_language_model_matches_plain_counts(spark):
     before = Counter(w for line in lines for w in line[:-1])
     pairs = Counter(p for line in lines for p in pairwise(line))
     total, size = sum(single.values()), sum(single.values()) + 0.5 * (len(single) + 1)
-    seen = Counter(n for n in pairs.values() if n > 1)
-    seen[1] = total - sum(n for n in pairs.values() if n > 1)
-    share = language_model.discounts(seen)
-    kept = {p: n * share[n] if n in share else n - 0.5 for p, n in pairs.items() if n > 1}
+    share = language_model.discounts(Counter(pairs.values()))
+    kept = {p: n * share[n] if n in share else n - 0.5 for p, n in pairs.items()}
     alone = lambda w: (single[w] + 0.5) / size
     after = defaultdict(list)
     for c, w in kept:
@@ -182,6 +180,12 @@ def test_language_model_matches_plain_counts(spark):
     assert repeats == pytest.approx([by_id[0]["score"]] * 3)
 
 
+def test_a_pair_seen_once_is_likelier_than_one_never_seen(spark):
+    model = language_model.train_language_model(table(spark, [f"left{i} right{i}" for i in [*range(60), *range(15)]]))
+    seen, unseen = (r["score"] for r in language_model.score_texts(table(spark, ["left30 right30", "left30 right31"]), model).orderBy("doc_id").collect())
+    assert seen > unseen + 1
+
+
 def test_quality_model_separates_made_up_noise(spark):
     good = made_up(150, 8, 20, 60)
     bad = ["".join(random.Random(i).choices("#$%&*|~ ", k=200)) for i in range(150)]
