@@ -35,17 +35,26 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return out.withColumn("n_chars", changed).select(*docs.columns)
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, the id and a hash of the text, which tells apart rows that share an id; NULL without an id."""
+    return docs.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("hash"))))
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Drop the rows whose key is in ``dropped``; rows without an id stay."""
+    keys = dropped.select("_row.doc_id", "_row.hash")
+    return docs.join(keys, (docs["doc_id"] == keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["hash"]), "left_anti")
+
+
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies; rows without an id stay."""
-    dropped = near_duplicates(docs).where("doc_id > component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, near_duplicates(_with_row_key(docs), id_col="_row").where("_row > component_id"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth is shared with benchmark items; rows without an id stay."""
     items = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    dropped = find_contamination(docs, items).where(is_contaminated()).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, find_contamination(_with_row_key(docs), items, id_col="_row").where(is_contaminated()))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,16 +27,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     columns of those names.  Kept lines stay in order, joined by a newline.
 
     A NULL or empty text is one empty line; a text that loses every line becomes
-    empty.  Rows with one id count as one document.  Rows with a NULL id count as one
+    empty.  Rows with one id count as one document, but each loses only lines of its own.  Rows with a NULL id count as one
     document too, but keep all their lines.  Keys are compared by 128 bits of hash.
     """
     key = F.col("key")
     lines = (
-        docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("position", "line"))
+        docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("position", "line"))
         .where(F.char_length("line") >= min_chars)
-        .select("id", "position", line_key(F.col("line")).alias("key"))
+        .select("id", "text", "position", line_key(F.col("line")).alias("key"))
         .where(F.char_length(key) >= min_chars)
-        .select("id", "position", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"))
+        .select("id", "text", "position", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"))
     )
     lines = stored(lines, "line-hashes")
     repeated = (
@@ -46,16 +46,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     dropped = (
         rejoin(lines, repeated, ["h1", "h2"]).where("id < keeper")
-        .groupBy("id").agg(F.collect_set("position").alias("_dropped")).withColumnRenamed("id", "_id")
+        .groupBy(F.col("id").alias("_id"), F.col("text").alias("_text")).agg(F.collect_set("position").alias("_dropped"))
     )
     parts = F.split(F.coalesce(text_col, F.lit("")), "\n", -1)
     kept = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("_dropped", i)), "\n")
-    joined = docs.join(dropped, docs[id_col] == dropped["_id"], "left")
+    joined = docs.join(dropped, (docs[id_col] == dropped["_id"]) & (F.xxhash64(docs[text_col]) == dropped["_text"]), "left")
     return (
         joined.withColumn(lines_col, F.size(parts).cast("long"))
         .withColumn(dropped_col, F.when(F.col("_dropped").isNull(), 0).otherwise(F.size(F.array_intersect("_dropped", F.sequence(F.lit(0), F.size(parts) - 1)))).cast("long"))
         .withColumn(text_col, F.when(F.col("_dropped").isNull(), F.coalesce(text_col, F.lit(""))).otherwise(kept))
-        .drop("_id", "_dropped")
+        .drop("_id", "_text", "_dropped")
     )
 
 

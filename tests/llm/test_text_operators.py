@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from inspectra.llm import (
     bpe, components, decontamination, exact_dedup, language_model, licenses, line_dedup, near_duplicates, quality, token_files, url_filter,
 )
@@ -74,6 +75,22 @@ def test_repeated_lines_stay_once(spark):
     assert [(r["n_lines"], r["n_dropped"]) for r in got] == [(3, 2)] * 5 + [(3, 0)] + [(1, 0)] * 3
 
 
+def test_rows_that_share_an_id_lose_only_their_own_lines_and_copies(spark, tmp_path):
+    notice, copied, benchmark = "This notice is repeated on very many pages.", *made_up(2, 17, 60, 80)
+    texts = [(i, f"a\n{notice}") for i in range(6)] + [(0, "b\nclean")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).where("doc_id = 0").collect()
+    assert sorted((r["text"], r["n_dropped"]) for r in got) == [("a", 1), ("b\nclean", 0)]
+
+    rows = [(1, copied), (2, copied + " more"), (2, "other text"), (3, benchmark), (3, "clean text"), (None, copied), (None, benchmark)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    key = lambda r: (r[0] or 0, r[1])
+    one = corpus_pipeline.keep_one_near_duplicate(spark, docs, "").collect()
+    assert sorted(map(tuple, one), key=key) == sorted((r for r in rows if r != rows[1]), key=key)
+    spark.createDataFrame([(1, benchmark)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, clean), key=key) == sorted((r for r in rows if r != rows[3]), key=key)
+
+
 def test_exact_duplicates_keep_the_longest(spark):
     got = exact_dedup.exact_duplicates(table(spark, ["a b", "ab", "a  b", "a \n b", None, "", "x"]), filter_bits=1 << 15).orderBy("doc_id").collect()
     assert [(r["keep_id"], r["group_size"], r["kept"]) for r in got] == [(3, 4, False)] * 3 + [(3, 4, True), (4, 2, True), (4, 2, False), (6, 1, True)]
