@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inspectra.session import new_work_dir
 
@@ -63,6 +64,11 @@ def documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/documents.parquet")
 
 
+def quoted(column: str) -> str:
+    """A column's name as Spark reads it literally, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def sha256(value: Column) -> Column:
     """Lowercase hex SHA-256 of a text in UTF-8."""
     return F.sha2(value.cast("binary"), 256)
@@ -82,7 +88,6 @@ def rejoin(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inne
 def with_derived(df: DataFrame, name: str, value: Column, run, kind: str) -> DataFrame:
     """Append the column that an Arrow function derives from ``value``; it replaces a column of that name."""
     kept = [c for c in df.columns if c.lower() != name.lower()]
-    packed = df.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), value.alias("value"))
-    schema = f"row {packed.schema['row'].dataType.simpleString()}, {kind}"
-    made = packed.mapInArrow(run, schema)
+    packed = df.select(F.struct(*(F.col(quoted(c)) for c in kept)).alias("row"), value.alias("value"))
+    made = packed.mapInArrow(run, T.StructType([packed.schema["row"], *T.StructType.fromDDL(kind)]))
     return made.select("row.*", F.col(made.columns[-1]).alias(name))
