@@ -19,6 +19,11 @@ WS_CLASS = (
 WS_RUN = WS_CLASS + "+"
 WS_ENDS = f"^{WS_RUN}|{WS_RUN}$"
 
+# Text that collapsing white space would change: any of the set but a blank, two blanks in a row, or a blank at an end.
+UNTIDY = (
+    r"[\t-\r\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|\A |  | \z"
+)
+
 # The same set as a plain string of characters, for trimming without a regex.
 WS_CHARS = "".join(
     chr(c)

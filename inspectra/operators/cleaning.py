@@ -2,9 +2,8 @@
 
 Each step is a function ``DataFrame -> DataFrame`` that takes its column
 names and thresholds as keyword parameters with the feed's defaults, so
-``df.transform(step)`` chains them.  Steps are single ``select``s of
-built-in expressions: they stay in one whole-stage-codegen stage, and only
-``remove_duplicates`` shuffles.  Lineage columns (``_file``, ``_seq``) pass
+``df.transform(step)`` chains them.  Steps use built-in expressions only, and
+only ``remove_duplicates`` shuffles.  Lineage columns (``_file``, ``_seq``) pass
 through every step untouched.
 """
 
@@ -12,13 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inspectra.functions.text import (
-    spaces_only,
-    squeeze_spaces,
+    UNTIDY,
     collapse_ws,
     feed_date_text,
     is_number,
@@ -74,6 +72,23 @@ def _replace(df: DataFrame, exprs: dict) -> DataFrame:
     return df.select([exprs[c].alias(c) if c in exprs else F.col(c) for c in df.columns])
 
 
+def _each(df: DataFrame, columns: Sequence[str], *steps: Callable[[Column], Column]) -> DataFrame:
+    """Pass the values of several text columns through the same steps, each worked out once.
+
+    The columns are handled as one array.  Code generated for every column would
+    be longer than the JVM compiles, and run many times slower.
+    """
+    if not columns:
+        return df
+    values = F.array(*columns)
+    for step in steps:
+        values = F.transform(values, step)
+    rest = [c for c in df.columns if c not in columns]
+    made = df.select(*rest, values.alias("_values"))
+    place = {c: i for i, c in enumerate(columns)}
+    return made.select([F.col("_values")[place[c]].alias(c) if c in place else F.col(c) for c in df.columns])
+
+
 def enforce_column_layout(
     df: DataFrame, columns: Sequence[str] = FEED_COLUMNS, keep: Sequence[str] = LINEAGE_COLUMNS
 ) -> DataFrame:
@@ -122,7 +137,7 @@ def normalize_whitespace(df: DataFrame, columns: Iterable[str] | None = None) ->
 
 def normalize_caps(df: DataFrame, columns: Sequence[str] = CAPITALISED_COLUMNS) -> DataFrame:
     """Title-case names, boroughs, streets and inspection types word by word."""
-    return _replace(df, {c: title_words(c) for c in columns if c in df.columns})
+    return _each(df, [c for c in columns if c in df.columns], title_words)
 
 
 def normalize_boro(df: DataFrame, column: str = "boro", placeholder: str = "0") -> DataFrame:
@@ -158,7 +173,7 @@ def normalize_coords(
 
 def parse_dates(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """Rewrite readable dates as ``yyyy-MM-dd HH:mm:ss``; unreadable text stays as it was."""
-    return _replace(df, {c: normalized_date_text(c) for c in columns if c in df.columns})
+    return _each(df, [c for c in columns if c in df.columns], normalized_date_text)
 
 
 def infer_dates(df: DataFrame, first: str = "inspection_date", second: str = "grade_date") -> DataFrame:
@@ -212,10 +227,8 @@ def type_check(
     NULL always passes; non-text columns (already converted) pass too.
     """
     types = dict(df.dtypes)
-    cond = F.lit(True)
-    for c in list(integer_columns) + list(float_columns):
-        if types.get(c) == "string":
-            cond = cond & (F.col(c).isNull() | is_number(c))
+    numbers = [c for c in [*integer_columns, *float_columns] if types.get(c) == "string"]
+    cond = F.forall(F.array(*numbers), lambda v: v.isNull() | is_number(v)) if numbers else F.lit(True)
     if grade in types:
         cond = cond & (F.col(grade).isNull() | (F.length(grade) == 1))
     return cond
@@ -243,7 +256,7 @@ def validate_types(
     """
     check_layout(df)
     kept = df.filter(type_check(df, integer_columns, float_columns, grade))
-    return _replace(kept, {c: feed_date_text(c) for c in date_columns if dict(kept.dtypes).get(c) == "string"})
+    return _each(kept, [c for c in date_columns if dict(kept.dtypes).get(c) == "string"], feed_date_text)
 
 
 def rejected_rows(df: DataFrame, **kwargs) -> DataFrame:
@@ -310,21 +323,18 @@ CLEANING_STEPS: tuple[Callable[[DataFrame], DataFrame], ...] = (
 def clean_text(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS, columns: Iterable[str] | None = None) -> DataFrame:
     """``normalize_nulls``, ``strip_whitespace`` and ``normalize_whitespace`` fused per column.
 
-    Stripping first makes the three one expression: NULL for a token, else
-    the stripped value with inner white-space runs collapsed.  One trim and
-    one regular expression per value instead of three passes.
+    White space first, then tokens: most values are tidy already, and one search shows that.
     """
-    cols = _string_columns(df, columns)
-    token_list = list(tokens)
-
+    cols, token_list = _string_columns(df, columns), list(tokens)
     longest = max(len(t) for t in token_list)
 
-    def fused(c: str):
-        s = strip_ws(c)
-        token = (F.length(s) <= longest) & F.lower(s).isin(token_list)
-        return F.when(~token, squeeze_spaces(spaces_only(s)))
+    def tidy(v: Column) -> Column:
+        return F.when(v.rlike(UNTIDY), collapse_ws(v)).otherwise(v)
+
+    def keep(v: Column) -> Column:
+        return F.when(~((F.length(v) <= longest) & F.lower(v).isin(token_list)), v)
 
-    out = _replace(df, {c: fused(c) for c in cols})
+    out = _each(df, cols, tidy, keep)
     renamed = [n.strip() for n in out.columns]
     return out.toDF(*renamed) if renamed != out.columns else out
 
