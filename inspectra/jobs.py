@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.functions.text import feed_day, to_double, to_smallint
-from inspectra.operators import cleaning, incremental, loading, model, runs, store
-from inspectra.plans import clusters, dashboard, forecast, insights
+from inspectra.operators import cleaning, incremental, loading, model, refresh, runs, store
+from inspectra.plans import areas, clusters, dashboard, forecast, insights
 from inspectra.session import new_work_dir
 from inspectra.sources import api_pages, csv_files, replica
 from inspectra.sources.store import Store
@@ -569,3 +569,33 @@ def yearly_grade_a_share(spark: SparkSession, base: str) -> DataFrame:
     """Share of graded visits graded A per year and borough."""
     t = Tables(spark, base)
     return insights.yearly_grade_a_share(t.inspections, t.restaurants)
+
+
+def score_hot_spots(spark: SparkSession, base: str) -> DataFrame:
+    """Map cells with how unusual the scores around them are."""
+    return areas.score_hot_spots(geo_score_cells(spark, base))
+
+
+def area_strictness(spark: SparkSession, base: str) -> DataFrame:
+    """Boroughs and neighbourhoods by mean score over what their mix of visits explains."""
+    t = Tables(spark, base)
+    return areas.area_strictness(t.inspections, t.restaurants)
+
+
+def outdated_visit_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Stored visits whose score was later published differently."""
+    t = Tables(spark, base)
+    return refresh.outdated_visit_scores(t.inspections, _feed(spark, base))
+
+
+def refresh_restaurants(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the establishments in a copy of the store by their newest details; return each with its change."""
+    store = _store_from(spark, base, new_work_dir(spark, "refresh"))
+    return refresh.refresh_store(store, cleaning.clean_pipeline(_feed(spark, base)), LOAD_TIME)
+
+
+def cleaning_outcome_per_file(spark: SparkSession, base: str) -> DataFrame:
+    """Clean every raw file, those without rows included, and report its outcome and its rows dropped per reason."""
+    feed = _feed(spark, base)
+    listed = incremental.list_csv_files(Tables(spark, base).bucket_objects).where("bucket = 'raw'")
+    return runs.clean_every_file(feed, listed.select("name"), f"{new_work_dir(spark, 'outcome')}/clean")

@@ -241,6 +241,11 @@ def check_layout(df: DataFrame, expected: int = len(FEED_COLUMNS)) -> None:
         raise ValueError(f"expected {expected} data columns, found {n}")
 
 
+def validated_dates(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
+    """Date texts as ``yyyy-MM-dd HH:mm:ss``, unreadable ones NULL."""
+    return _each(df, [c for c in columns if dict(df.dtypes).get(c) == "string"], feed_date_text)
+
+
 def validate_types(
     df: DataFrame,
     integer_columns: Sequence[str] = INTEGER_COLUMNS,
@@ -255,8 +260,7 @@ def validate_types(
     The layout must have 27 data columns.
     """
     check_layout(df)
-    kept = df.filter(type_check(df, integer_columns, float_columns, grade))
-    return _each(kept, [c for c in date_columns if dict(kept.dtypes).get(c) == "string"], feed_date_text)
+    return validated_dates(df.filter(type_check(df, integer_columns, float_columns, grade)), date_columns)
 
 
 def rejected_rows(df: DataFrame, **kwargs) -> DataFrame:

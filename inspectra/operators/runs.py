@@ -8,6 +8,7 @@ withheld from the clean output; the others are cleaned together.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from inspectra.session import checkpoint_root
 from inspectra.sources.csv_files import file_headers, read_csv_by_header, window_names, write_window_csv
 
 MALFORMED = "_malformed"
+LOG = logging.getLogger(__name__)
 
 
 def parse_raw_files(spark: SparkSession, root: str) -> DataFrame:
@@ -126,3 +128,36 @@ def cleaning_audit(feed: DataFrame, cursor: dt.date) -> DataFrame:
             )
         )
     )
+
+
+def clean_every_file(feed: DataFrame, listed: DataFrame, clean_root: str) -> DataFrame:
+    """Clean all raw files of ``feed`` into ``clean_root`` and report each one's rows by what became of them.
+
+    ``listed`` (a ``name`` column) names stored raw files; one without any feed rows is empty and fails.  Each group of equal
+    rows in a file is tagged once with the rule that drops it, or else keeps its first row, so that the counts
+    and the clean files come from the same pass.  A failed file has no clean file.
+    """
+    checkpoint_root(feed.sparkSession)
+    steps = cleaning.CLEANING_STEPS
+    rows = cleaning.evaluate_once(cleaning.clean_pipeline(feed, steps[: steps.index(cleaning.validate_types)]))
+    rule = F.when(~cleaning.type_check(rows), "type").when(F.col("camis").isNull() | F.col("dba").isNull(), "key")
+    tagged = cleaning.validated_dates(rows.withColumn("_dropped", rule))
+    data = [c for c in tagged.columns if c not in (FILE_COL, SEQ_COL)]
+    groups = tagged.groupBy(FILE_COL, *data).agg(F.min(SEQ_COL).alias(SEQ_COL), F.count(F.lit(1)).alias("_copies")).checkpoint()
+    kept = groups.where("_dropped is null")
+    write_window_csv(kept.withColumns({c: F.col(c).cast("string") for c in FEED_COLUMNS}), clean_root)
+    total = lambda which, rows: F.coalesce(F.sum(F.when(which, rows)), F.lit(0))
+    is_kept = F.col("_dropped").isNull()
+    counts = groups.groupBy(F.col(FILE_COL).alias("name")).agg(
+        F.sum("_copies").alias("rows_in"), total(F.col("_dropped") == "type", F.col("_copies")).alias("dropped_type"),
+        total(F.col("_dropped") == "key", F.col("_copies")).alias("dropped_key"),
+        total(is_kept, F.col("_copies") - 1).alias("dropped_duplicate"), F.count_if(is_kept).alias("rows_out"))
+    names = listed.select("name").unionByName(counts.select("name")).distinct()
+    failed = F.col("rows_in").isNull()
+    report = names.join(counts, "name", "left").select(
+        "name", F.when(failed, "failed").otherwise("success").alias("status"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_in", "dropped_type", "dropped_key", "dropped_duplicate", "rows_out")],
+        F.when(failed, "the file has no records").alias("error")).checkpoint()
+    found = {r["status"]: r["count"] for r in report.groupBy("status").count().collect()}
+    LOG.info("%d files: %d cleaned, %d failed", sum(found.values()), found.get("success", 0), found.get("failed", 0))
+    return report

@@ -333,15 +333,21 @@ def test_files_to_clean_modes(spark):
     assert [r[0] for r in recent.collect()] == ["new.csv"]
 
 
-def test_top_violations_counts_and_labels(spark):
+def test_top_violations_and_labels(spark):
+    day = dt.date(2024, 1, 1)
     stores = spark.createDataFrame([("A", "Queens")], "camis string, boro string")
-    visits = spark.createDataFrame([(1, "A", None), (2, "A", None)], "id long, camis string, inspection_date date")
+    visits = spark.createDataFrame([(1, "A", day), (2, "A", day), (3, "A", None)], "id long, camis string, inspection_date date")
     codes = spark.createDataFrame(
-        [("04L", "Mice", "Critical"), ("10F", " ", None)],
+        [("04L", " Mice " + "x" * 70, "Critical"), ("10F", " ", None)],
         "violation_code string, violation_description string, critical_flag string",
     )
     cited = spark.createDataFrame(
-        [(1, 1, "04L"), (2, 2, "04L"), (3, 2, "10F"), (4, 2, None)], "id long, inspection_id long, violation_code string"
+        [(1, 1, "04L"), (2, 2, "04L"), (3, 2, "10F"), (4, 2, None), (5, 3, "10F"), (6, 3, "10F")],
+        "id long, inspection_id long, violation_code string",
     )
-    top = dashboard.top_violations(cited, visits, stores, codes).collect()
-    assert [set(map(str, r)) >= w for r, w in zip(top, [{"04L", "Mice", "Critical", "2"}, {"10F", "Unknown", "1"}], strict=True)] == [True, True]
+    top = dashboard.top_violations(cited, visits, stores, codes)
+    assert [(r["violation_code"], r["citations"]) for r in top.collect()] == [("04L", 2), ("10F", 1)]
+    labels = {r["violation_code"]: r["label"] for r in dashboard.violation_labels(top).collect()}
+    assert labels == {"04L": "Mice " + "x" * 55 + "…", "10F": "10F…"}
+    local = dashboard.top_violations(cited, visits, stores, codes, local=True).collect()
+    assert {(r["violation_code"], r["citation_count"]) for r in local} == {("04L", 2), ("10F", 1), (None, 1)}

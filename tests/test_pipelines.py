@@ -210,6 +210,21 @@ def test_daily_run_rerun_adds_nothing(spark, sf0001):
     assert {t: df.count() for t, df in s.tables().items()} == first
 
 
+def test_daily_run_with_a_new_checkpoint_at_the_same_path_skips_no_file(spark, sf0001):
+    import os
+
+    feed = read_table(spark, sf0001, "inspection_feed").where("camis is not null and dba is not null")
+    first, second = (r[0] for r in feed.select("_file").distinct().orderBy("_file").limit(2).collect())
+    work, s = scratch(), _small_store(spark, sf0001)
+    for window in (first, second):
+        feed_stream.land_windows_parquet(feed.where(F.col("_file") == window), f"{work}/landing")
+        feed_stream.run_daily(spark, f"{work}/landing", f"{work}/ck", s, "2026-01-02T06:00:00Z")
+        os.rename(f"{work}/ck", f"{work}/ck-{window}")
+    both = cleaning.clean_pipeline(feed.where(F.col("_file").isin(first, second)))
+    assert both.select("camis").distinct().join(s.read("restaurants"), "camis", "left_anti").count() == 0
+    assert s.read("restaurants").groupBy("camis").count().where("count > 1").count() == 0
+
+
 def test_rest_source_pages_windows_and_reports_failures(spark):
     import os
 
