@@ -11,7 +11,6 @@ sequence of compatible neighbours is what merging the whole piece gives.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 import re
 from functools import lru_cache
@@ -19,6 +18,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +29,9 @@ from inspectra.llm.shared import documents, quoted, with_derived
 #: Contractions, words, numbers and signs with the blank before them, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces remembered with their ids, and the most characters of such a piece; a full memory is emptied.
-REMEMBERED, SHORT = 500_000, 100
-#: Pairs of neighbours remembered.
-PAIRS = 1 << 20
+REMEMBERED, SHORT = 300_000, 100
+#: Pairs of neighbours remembered; a full memory is emptied.
+PAIRS = 1 << 19
 #: Bytes of text in one output batch, which always holds whole texts.
 BATCH_BYTES = 1 << 22
 
@@ -48,11 +48,16 @@ def _stand_ins() -> dict[int, str]:
     return out
 
 
+def read_ranks(source: str) -> dict[bytes, int]:
+    """Tokens and their ranks, which are their ids, from the text of a rank file."""
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in source.splitlines() if line)}
+
+
 class RankCodec:
-    """Encoder and decoder of one vocabulary: the text of a rank file, and the pattern that splits texts."""
+    """Encoder of one vocabulary: the text of a rank file, and the pattern that splits texts."""
 
     def __init__(self, source: str, pattern: str = PATTERN):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in source.splitlines() if line)}
+        self.ranks = read_ranks(source)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.lengths = [len(self.tokens.get(rank, b"")) for rank in range(max(self.tokens) + 1)]
         self.automaton = ahocorasick.Automaton()
@@ -64,7 +69,7 @@ class RankCodec:
         odd = np.array(sorted(self.stand_ins), np.int64)
         runs = np.split(odd, np.flatnonzero(np.diff(odd) > 1) + 1) if len(odd) else []
         self.odd = re.compile("[" + "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs) + "]" if runs else "(?!)")
-        self.fits = lru_cache(PAIRS)(self._fits)
+        self.pairs: dict[int, bool] = {}
         self.shorter = lru_cache(None)(self._shorter)
         self.known: dict[str, bytes] = {}
 
@@ -74,6 +79,15 @@ class RankCodec:
             return self.pattern.findall(text)
         return [text[slice(*match.span())] for match in self.pattern.finditer(text.translate(self.stand_ins))]
 
+    def _compatible(self, left: int, right: int) -> bool:
+        """As :meth:`_fits`, remembering pairs."""
+        fits = self.pairs.get(left << 32 | right)
+        if fits is None:
+            if len(self.pairs) >= PAIRS:
+                self.pairs.clear()
+            fits = self.pairs[left << 32 | right] = self._fits(left, right)
+        return fits
+
     def _fits(self, left: int, right: int) -> bool:
         """Whether merging the bytes of two tokens by rank leaves the boundary between them."""
         parts = [bytes([b]) for b in self.tokens[left] + self.tokens[right]]
@@ -97,7 +111,7 @@ class RankCodec:
         longest = [0] * len(piece)
         for end, (length, token) in self.automaton.iter(piece.decode("latin-1")):
             longest[end + 1 - length] = token  # ends ascend, so the longest comes last
-        lengths, fits, shorter, stop = self.lengths, self.fits, self.shorter, len(piece)
+        lengths, fits, shorter, stop = self.lengths, self._compatible, self.shorter, len(piece)
         ids, at, token, dead = [], 0, longest[0], set()
         while True:
             end = at + lengths[token]
@@ -114,7 +128,7 @@ class RankCodec:
                 at, token = at - lengths[last], shorter(last)
 
     def _learn(self, piece: str) -> bytes:
-        ids = np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
+        ids = np.array(self.encode_piece(piece.encode()), "<i4").tobytes()
         if len(piece) <= SHORT:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
@@ -122,38 +136,41 @@ class RankCodec:
         return ids
 
     def encode(self, text: str) -> bytes:
-        """Token ids of a text, packed as 32-bit integers."""
+        """Token ids of a text, packed as little-endian 32-bit integers."""
         known, learn = self.known.get, self._learn
         return b"".join([known(piece) or learn(piece) for piece in self.pieces(text)])
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that token ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @lru_cache(2)
 def _codec(source: str, pattern: str) -> RankCodec:
     return RankCodec(source, pattern)
 
 
+@lru_cache(2)
+def _tokens(source: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(source).items()}
+
+
 def rank_file(path: str | None = None) -> str:
     """Text of a rank file; by default byte_bpe_multi_50k.tiktoken in the folder named by TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), encoding="ascii") as file:
         return file.read()
 
 
-def _batches(batch: pa.RecordBatch, sizes: np.ndarray, name: str, kind: pa.DataType, make):
+def _batches(batch: pa.RecordBatch, sizes: np.ndarray, name: str, make):
     """Replace the last column by ``make(its values)``, a few megabytes at a time."""
     block = np.cumsum(sizes) // BATCH_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
     for low, high in zip(cuts[:-1], cuts[1:], strict=True):
         part = batch.slice(low, high - low)
         made = make(part.column(part.num_columns - 1))
-        yield pa.RecordBatch.from_arrays([*part.columns[:-1], made.cast(kind)], names=[*batch.schema.names[:-1], name])
+        yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], names=[*batch.schema.names[:-1], name])
 
 
-def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids", rank_path: str | None = None, pattern: str = PATTERN) -> DataFrame:
-    """Add the token ids of each whole text, as an array of integers.
+def encode_texts(
+    docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids", rank_path: str | None = None, pattern: str = PATTERN, packed: bool = False,
+) -> DataFrame:
+    """Add the token ids of each whole text: an array of integers or, if ``packed``, their little-endian 32-bit form.
 
     The text of a special token is ordinary text.  NULL and empty texts have no ids; an existing ``ids_col`` is replaced.
     """
@@ -161,45 +178,45 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_
 
     def ids(texts: pa.Array) -> pa.Array:
         codec = _codec(source, pattern)
-        packed = [codec.encode(text) if text else b"" for text in texts.to_pylist()]
-        first = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed])))
-        return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        made = [codec.encode(text) if text else b"" for text in texts.to_pylist()]
+        if packed:
+            return pa.array(made, pa.binary())
+        first = np.concatenate(([0], np.cumsum([len(p) // 4 for p in made])))
+        return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(np.frombuffer(b"".join(made), "<i4")))
 
     def run(batches):
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
-            yield from _batches(batch, pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), "ids", pa.list_(pa.int32()), ids)
+            sizes = pa.compute.binary_length(batch.column(batch.num_columns - 1)).fill_null(0)
+            yield from _batches(batch, sizes.to_numpy(zero_copy_only=False), "ids", ids)
 
-    return with_derived(docs, ids_col, F.col(quoted(text_col)).cast("string"), run, "ids array<int>")
+    return with_derived(docs, ids_col, F.col(quoted(text_col)).cast("string"), run, "ids binary" if packed else "ids array<int>")
 
 
 def decode_ids(rows: DataFrame, ids_col: str = "token_ids", bytes_col: str = "decoded", rank_path: str | None = None) -> DataFrame:
-    """Add the bytes that each array of token ids stands for; NULL gives no bytes.
+    """Add the bytes that token ids, packed or not, stand for; NULL gives no bytes.
 
     Tokens may end within a character, so only the ids of a whole text are sure to give valid UTF-8.
     """
     source = rank_file(rank_path)
 
     def run(batches):
-        codec = _codec(source, PATTERN)
-        for batch in batches:
-            lists = batch.column(batch.num_columns - 1)
-            yield from _batches(batch, 4 * lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), "decoded", pa.binary(),
-                                lambda part: pa.array([codec.decode(ids or []) for ids in part.to_pylist()], pa.binary()))
+        token = _tokens(source).__getitem__
 
-    return with_derived(rows, bytes_col, F.col(quoted(ids_col)), run, "decoded binary")
+        def texts(ids: pa.Array) -> pa.Array:
+            lists = [np.frombuffer(i or b"", "<i4").tolist() for i in ids.to_pylist()] if pa.types.is_binary(ids.type) else ids.to_pylist()
+            return pa.array([b"".join(map(token, i or [])) for i in lists], pa.binary())
 
+        for batch in batches:
+            ids = batch.column(batch.num_columns - 1)
+            sizes = pa.compute.binary_length(ids) if pa.types.is_binary(ids.type) else pa.compute.multiply(ids.value_lengths(), 4)
+            yield from _batches(batch, sizes.fill_null(0).to_numpy(zero_copy_only=False), "decoded", texts)
 
-def _digests(batches):
-    """SHA-256 of each id array as little-endian 32-bit integers."""
-    for batch in batches:
-        lists = batch.column(batch.num_columns - 1)
-        hashed = [hashlib.sha256(np.asarray(ids.values, "<u4")).hexdigest() for ids in lists]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(hashed, pa.string())], names=[*batch.schema.names[:-1], "sha256"])
+    return with_derived(rows, bytes_col, F.col(quoted(ids_col)), run, "decoded binary")
 
 
 def rank_token_report(spark: SparkSession, base: str) -> DataFrame:
-    """Number of tokens, and digests of the ids and of the decoded bytes, for every stored document."""
-    decoded = decode_ids(encode_texts(documents(spark, base).select("doc_id", "text")).drop("text"))
-    return with_derived(decoded, "ids_sha256", F.col("token_ids"), _digests, "sha256 string").select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Number of tokens, and digests of the packed ids and of the decoded bytes, for every stored document."""
+    encoded = encode_texts(documents(spark, base).select("doc_id", "text"), packed=True).drop("text")
+    return decode_ids(encoded).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -37,18 +37,21 @@ def test_ids_are_those_of_the_library(codec):
     for text in odd_texts(codec):
         ids = np.frombuffer(codec.encode(text), np.int32).tolist()
         assert ids == library.encode_ordinary(text), repr(text)
-        assert codec.decode(ids) == text.encode()
+        assert b"".join(codec.tokens[i] for i in ids) == text.encode()
 
 
 def test_time_grows_with_length_only(codec):
     piece = "ab" * 100_000  # a single piece
-    assert codec.decode(codec.encode_piece(piece.encode())) == piece.encode()
+    assert b"".join(codec.tokens[i] for i in codec.encode_piece(piece.encode())) == piece.encode()
 
 
 def test_tables_with_odd_rows_and_names(spark, codec):
     texts = [None, "", " ", "<|endoftext|>", "same", "same", "long " * 30_000, "été 中文"]
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)], "doc_id long, text string, `a blank` int, decoded string")
+    packed = rank_bpe.decode_ids(rank_bpe.encode_texts(docs, packed=True)).orderBy("doc_id").collect()
     rows = rank_bpe.decode_ids(rank_bpe.encode_texts(docs)).orderBy("doc_id").collect()
+    assert [np.frombuffer(r["token_ids"], "<i4").tolist() for r in packed] == [r["token_ids"] for r in rows]
+    assert [r["decoded"] for r in packed] == [r["decoded"] for r in rows]
     assert [bytes(r["decoded"]).decode() for r in rows] == [t or "" for t in texts]
     assert [len(r["token_ids"]) for r in rows[:3]] == [0, 0, 1] and rows[0]["a blank"] == 1
     assert rank_bpe.encode_texts(docs.where("doc_id < 0")).count() == 0
