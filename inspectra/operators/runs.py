@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,27 +24,30 @@ MALFORMED = "_malformed"
 LOG = logging.getLogger(__name__)
 
 
-def parse_raw_files(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows in the feed's layout, with their window, place and, if malformed, their text; parsed once."""
+def parse_raw_files(spark: SparkSession, root: str, names: Collection[str] | None = None) -> DataFrame:
+    """Raw rows (of the windows in ``names``) in the feed's layout, with their window, place and, if malformed, their text; parsed once."""
     checkpoint_root(spark)
-    rows = read_csv_by_header(spark, root, malformed_col=MALFORMED)
+    rows = read_csv_by_header(spark, root, malformed_col=MALFORMED, names=names)
     place = F.coalesce(F.col(SEQ_COL).try_cast("long"), F.col("_row")) if SEQ_COL in rows.columns else F.col("_row")
     return cleaning.enforce_column_layout(rows.withColumn(SEQ_COL, place), keep=(FILE_COL, SEQ_COL, MALFORMED)).checkpoint()
 
 
-def raw_file_report(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+def raw_file_report(
+    spark: SparkSession, root: str, parsed: DataFrame | None = None, names: Collection[str] | None = None
+) -> DataFrame:
     """Per raw window file: status ``ok`` or ``failed``, the error, and its data rows.
 
     Columns may come in any order, be missing or be unknown.  A file fails when it has
     no header, or when any of its records has more or fewer fields than its header.
-    A window stored as several part files fails if any part does.  ``parsed`` saves parsing again.
+    A window stored as several part files fails if any part does.  ``parsed`` saves parsing again; ``names`` limits the
+    report to these windows, and no other file is opened.
     """
-    parsed = parse_raw_files(spark, root) if parsed is None else parsed
+    parsed = parse_raw_files(spark, root, names) if parsed is None else parsed
     found = parsed.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(MALFORMED).isNotNull()).alias("_bad"))
-    headed = file_headers(spark, root).where("header != ''").select(FILE_COL).distinct().withColumn("_headed", F.lit(True))
+    headed = file_headers(spark, root, names).where("header != ''").select(FILE_COL).distinct().withColumn("_headed", F.lit(True))
     error = F.when(F.col("_headed").isNull(), F.lit("no header")).when(
         F.col("_bad") > 0, F.concat(F.col("_bad").cast("string"), F.lit(" records do not match the header")))
-    report = window_names(spark, root).join(found, FILE_COL, "left").join(headed, FILE_COL, "left")
+    report = window_names(spark, root, names).join(found, FILE_COL, "left").join(headed, FILE_COL, "left")
     return report.select(
         F.col(FILE_COL).alias("file"),
         F.when(error.isNull(), F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
@@ -82,14 +86,13 @@ def clean_raw_files(
 ) -> DataFrame:
     """Clean the raw window files that can be parsed (and are pending) into clean windows.
 
-    ``pending`` (a ``name`` column) limits the run to files not yet cleaned.
+    ``pending`` (a ``name`` column) limits the run to files not yet cleaned; the others are not opened.
     Duplicates are dropped within each file only.  Returns the file report.
     """
-    parsed = parse_raw_files(spark, raw_root)
-    report = raw_file_report(spark, raw_root, parsed)
+    names = None if pending is None else {r["name"] for r in pending.select("name").distinct().collect()}
+    parsed = parse_raw_files(spark, raw_root, names)
+    report = raw_file_report(spark, raw_root, parsed, names)
     good = report.filter(F.col("status") == "ok").select(F.col("file").alias(FILE_COL))
-    if pending is not None:
-        good = good.join(pending.select(F.col("name").alias(FILE_COL)), FILE_COL, "left_semi")
     clean = cleaning.clean_pipeline(parsed.drop(MALFORMED).join(good, FILE_COL, "left_semi"))
     write_window_csv(clean.withColumns({c: F.col(c).cast("string") for c in FEED_COLUMNS}), clean_root)
     return report

@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from inspectra.schema import STORE_SCHEMAS, STORE_TABLES
+from inspectra.sources.store import BATCH_COL, COMMITS, Store
 
 
 def _ddl(schema) -> str:
@@ -32,6 +33,25 @@ def create_tables(spark: SparkSession, root: str, database: str = "default") ->
     return sorted(t.name for t in spark.catalog.listTables(database))
 
 
+def create_store_views(store: Store, database: str = "default") -> None:
+    """Name the tables of a batch-committed store in the catalog.
+
+    The views read the commit log each time they are queried, so SQL sees a load when it is committed and not before,
+    and a replaced table only in its newest form.  The store must have been initialised.
+    """
+    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    log = f"parquet.`{store.path(COMMITS)}`"
+    for name in STORE_TABLES:
+        # A batch without rows, never committed, gives a table its columns before its first row.
+        store.spark.createDataFrame([], STORE_SCHEMAS[name]).write.mode("ignore").parquet(f"{store.path(name)}/{BATCH_COL}=none")
+        columns = ", ".join(f"`{c}`" for c in STORE_SCHEMAS[name].fieldNames())
+        store.spark.sql(
+            f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {columns} FROM parquet.`{store.path(name)}` "
+            f"WHERE {BATCH_COL} IN (SELECT {BATCH_COL} FROM {log}) AND {BATCH_COL} NOT IN "
+            f"(SELECT explode(replaced_batches) FROM {log} WHERE replaced_table = '{name}')"
+        )
+
+
 def run_query(
     spark: SparkSession,
     sql: str,

@@ -17,7 +17,7 @@ expected layout instead of binding columns by position.
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,9 +88,19 @@ def read_window_csv(
     )
 
 
-def file_headers(spark: SparkSession, root: str) -> DataFrame:
-    """Each CSV file under ``root`` with its window and first line; a header has no line breaks inside its names."""
-    lines = spark.read.text(root)
+def window_files(spark: SparkSession, root: str, names: Collection[str] | None = None) -> dict[str, str]:
+    """Every file under ``root``, or only those of the windows in ``names``, with its window; a listing, which reads no data."""
+    paths = [unquote(p) for p in spark.read.text(root).inputFiles()]
+    windows = {p: p.split(f"/{FILE_COL}=")[1].split("/")[0] if f"/{FILE_COL}=" in p else p.rsplit("/", 1)[1] for p in paths}
+    return {p: unquote(w) for p, w in windows.items() if names is None or unquote(w) in names}
+
+
+def file_headers(spark: SparkSession, root: str, names: Collection[str] | None = None) -> DataFrame:
+    """Each CSV file under ``root`` (of the windows in ``names``) with its window and first line, which no line break inside a name cuts."""
+    paths = list(window_files(spark, root, names))
+    if not paths:
+        return spark.createDataFrame([], f"path string, {FILE_COL} string, header string")
+    lines = spark.read.option("basePath", root).text(paths)
     window = F.col(FILE_COL).cast("string") if FILE_COL in lines.columns else F.col("_metadata.file_name")
     lines = lines.select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_block"),
@@ -100,7 +110,11 @@ def file_headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_csv_by_header(
-    spark: SparkSession, root: str, columns: Sequence[str] = FEED_COLUMNS, malformed_col: str | None = None
+    spark: SparkSession,
+    root: str,
+    columns: Sequence[str] = FEED_COLUMNS,
+    malformed_col: str | None = None,
+    names: Collection[str] | None = None,
 ) -> DataFrame:
     """Read raw CSVs whose headers may differ in column set and order, binding columns by name.
 
@@ -109,12 +123,13 @@ def read_csv_by_header(
     are unioned by name.  Columns a file lacks are NULL; an empty field is
     NULL.  Every value stays text.  A column without a name keeps its place but
     is not read; of columns with the same name the first is.  Files without a header give no rows.
+    With ``names``, only files of these windows are opened.
 
     With ``malformed_col``, three columns follow: that one holds the text of a record with more or
     fewer fields than its header, ``_file`` the window, and ``_row`` numbers that rise along each file.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
-    for row in file_headers(spark, root).collect():
+    for row in file_headers(spark, root, names).collect():
         cells = next(csv.reader([row["header"].lstrip("\ufeff")]), [])
         if cells:
             groups.setdefault(tuple(cells), []).append(unquote(row["path"]))
@@ -146,8 +161,6 @@ def read_csv_by_header(
     return out
 
 
-def window_names(spark: SparkSession, root: str) -> DataFrame:
-    """The window (``_file``) of every file under ``root``, files without any content included."""
-    paths = [unquote(p) for p in spark.read.text(root).inputFiles()]
-    names = {p.split(f"/{FILE_COL}=")[1].split("/")[0] if f"/{FILE_COL}=" in p else p.rsplit("/", 1)[1] for p in paths}
-    return spark.createDataFrame([(unquote(n),) for n in sorted(names)], f"{FILE_COL} string")
+def window_names(spark: SparkSession, root: str, names: Collection[str] | None = None) -> DataFrame:
+    """The window (``_file``) of every file under ``root`` (and in ``names``), files without any content included."""
+    return spark.createDataFrame([(n,) for n in sorted(set(window_files(spark, root, names).values()))], f"{FILE_COL} string")

@@ -9,6 +9,7 @@ from inspectra.operators import cleaning, loading, refresh, runs
 from inspectra.plans.areas import area_strictness
 from inspectra.schema import FEED_COLUMNS, FEED_SCHEMA, RESTAURANTS_SCHEMA, STORE_SCHEMAS
 from inspectra.session import new_work_dir
+from inspectra.sources import catalog
 from inspectra.sources.store import Store
 
 NOW = "2026-01-02T06:00:00Z"
@@ -95,3 +96,31 @@ def test_clean_files_hold_only_good_rows(spark):
     report = runs.clean_every_file(rows, spark.createDataFrame([("a.csv",), ("empty.csv",)], "name string"), root)
     assert sorted(tuple(r)[1:7] for r in report.collect()) == [("failed", 0, 0, 0, 0, 0), ("success", 4, 1, 1, 1, 1)]
     assert [(r["_file"], r["dba"]) for r in read_window_csv(spark, root).select("_file", *FEED_COLUMNS).collect()] == [("a.csv", "A")]
+
+
+def test_sql_sees_committed_rows_only(spark):
+    store = store_with(spark, [{"camis": "1", "dba": "Old"}])
+    catalog.create_store_views(store, "refresh_views")
+    names = lambda: [r["dba"] for r in spark.sql("SELECT dba FROM refresh_views.restaurants ORDER BY dba").collect()]
+    more = spark.createDataFrame([("2", "More")], "camis string, dba string")
+    rows = store.read("restaurants").unionByName(more, allowMissingColumns=True)
+    store.write_batch("restaurants", rows.where("camis = '2'"), "later")
+    assert names() == ["Old"]
+    store.commit("later")
+    assert names() == ["More", "Old"]
+    store.replace("restaurants", rows.where("camis = '2'"), "whole")
+    assert names() == ["More"]
+
+
+def test_files_that_are_not_pending_are_never_opened(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "new.csv").write_text("camis,dba\n1,a\n")
+    (tmp_path / "raw" / "done.csv").write_text("camis,dba\n2,b\n")
+    (tmp_path / "raw" / ".done.csv.crc").write_bytes(b"crc\0\0\0\2\0" + b"\0" * 4)  # a wrong checksum: reading the file fails
+    pending = spark.createDataFrame([("new.csv",)], "name string")
+    report = runs.clean_raw_files(spark, str(tmp_path / "raw"), str(tmp_path / "clean"), pending)
+    assert [(r["file"], r["status"], r["rows"]) for r in report.collect()] == [("new.csv", "ok", 1)]
+    with pytest.raises(Exception, match="(?i)checksum"):
+        runs.clean_raw_files(spark, str(tmp_path / "raw"), str(tmp_path / "clean-all"))
+    nothing = runs.clean_raw_files(spark, str(tmp_path / "raw"), str(tmp_path / "clean-none"), pending.where("false"))
+    assert nothing.count() == 0
