@@ -224,13 +224,6 @@ class Codec:
             out += [at[a] for _, (a, _) in self.library.pre_tokenizer.pre_tokenize_str(part)]
         return np.unique([*out, *breaks]).astype(np.int64)
 
-    @staticmethod
-    def _marked(ids: np.ndarray, ends: np.ndarray, piece: int, token: int) -> tuple[np.ndarray, np.ndarray]:
-        """Replace the ids of one piece by one special token."""
-        low, high = ends[piece], ends[piece + 1]
-        shift = np.where(np.arange(len(ends)) > piece, high - low - 1, 0)
-        return np.concatenate((ids[:low], np.array([token], ids.dtype), ids[high:])), ends - shift
-
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts ``data[offsets[i]:offsets[i + 1]]``, and where each text's ids begin."""
         raw = data[offsets[0] : offsets[-1]].tobytes()
@@ -262,10 +255,11 @@ class Codec:
         table, sizes = self._remember(pieces)
         begin = np.concatenate(([0], np.cumsum(sizes)))
         lengths = sizes[which]
+        marked = np.searchsorted(starts, np.array(list(marks), np.int64))
+        lengths[marked] = 1
         ends = np.concatenate(([0], np.cumsum(lengths)))
         ids = table[np.repeat(begin[which] - ends[:-1], lengths) + np.arange(ends[-1])]
-        for low, i in marks.items():
-            ids, ends = self._marked(ids, ends, int(np.searchsorted(starts, low)), i)
+        ids[ends[marked]] = list(marks.values())
         return ids, ends[np.searchsorted(starts, at)]
 
     def decode(self, ids: np.ndarray, first: np.ndarray) -> list[str]:
