@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inspectra.llm.shared import documents, rejoin, sha256, stored
+from inspectra.llm.shared import documents, quoted, rejoin, sha256, stored
 
 _SPACE = " \t\n\x0b\x0c\r"
 
@@ -32,7 +32,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     key = F.col("key")
     lines = (
-        docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("position", "line"))
+        # The text is hashed before its lines are exploded, or it would be hashed again for every line.
+        docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.split(F.col(text_col), "\n", -1).alias("lines"))
+        .select("id", "text", F.posexplode("lines").alias("position", "line"))
         .where(F.char_length("line") >= min_chars)
         .select("id", "text", "position", line_key(F.col("line")).alias("key"))
         .where(F.char_length(key) >= min_chars)
@@ -46,16 +48,23 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     dropped = (
         rejoin(lines, repeated, ["h1", "h2"]).where("id < keeper")
-        .groupBy(F.col("id").alias("_id"), F.col("text").alias("_text")).agg(F.collect_set("position").alias("_dropped"))
+        .groupBy("id", "text").agg(F.collect_set("position").alias("positions"))
     )
-    parts = F.split(F.coalesce(text_col, F.lit("")), "\n", -1)
-    kept = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("_dropped", i)), "\n")
-    joined = docs.join(dropped, (docs[id_col] == dropped["_id"]) & (F.xxhash64(docs[text_col]) == dropped["_text"]), "left")
+    # The input row travels as one column, so that its names can't clash with those used here.
+    row = F.col("row")
+    rows = docs.select(F.struct(*(F.col(quoted(c)) for c in docs.columns)).alias("row"))
+    same = (row.getField(id_col) == F.col("id")) & (F.xxhash64(row.getField(text_col)) == F.col("text"))
+    text = F.coalesce(row.getField(text_col), F.lit(""))
+    # A one-element array names the lines, so that the text is split once and not for every line.
+    kept = F.transform(F.array(F.split(text, "\n", -1)), lambda parts: F.struct(
+        F.size(parts).alias("n"),
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.coalesce("positions", F.array().cast("array<int>"))),
+                    lambda i: F.get(parts, i)).alias("lines")))[0]
+    names = [c for c in docs.columns if c.lower() not in (lines_col.lower(), dropped_col.lower())]
     return (
-        joined.withColumn(lines_col, F.size(parts).cast("long"))
-        .withColumn(dropped_col, F.when(F.col("_dropped").isNull(), 0).otherwise(F.size(F.array_intersect("_dropped", F.sequence(F.lit(0), F.size(parts) - 1)))).cast("long"))
-        .withColumn(text_col, F.when(F.col("_dropped").isNull(), F.coalesce(text_col, F.lit(""))).otherwise(kept))
-        .drop("_id", "_text", "_dropped")
+        rows.join(dropped, same, "left").select("row", kept.alias("kept"))
+        .select(*((F.array_join("kept.lines", "\n") if c.lower() == text_col.lower() else row.getField(c)).alias(c) for c in names),
+                F.col("kept.n").cast("long").alias(lines_col), (F.col("kept.n") - F.size("kept.lines")).cast("long").alias(dropped_col))
     )
 
 

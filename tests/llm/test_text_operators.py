@@ -91,6 +91,38 @@ def test_rows_that_share_an_id_lose_only_their_own_lines_and_copies(spark, tmp_p
     assert sorted(map(tuple, clean), key=key) == sorted((r for r in rows if r != rows[3]), key=key)
 
 
+def plain_line_dedup(texts, least):
+    """Texts without repeated lines, worked out document by document."""
+    lines = [(t or "").split("\n") for t in texts]
+    key = lambda line: "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in line.strip(" \t\n\x0b\x0c\r"))
+    holders = {}
+    for i, own in enumerate(lines):
+        for line in own:
+            holders.setdefault(key(line), set()).add(i)
+    gone = lambda i, k: len(k) >= 40 and len(holders[k]) >= least and i < max(holders[k])
+    return [[line for line in own if not gone(i, key(line))] for i, own in enumerate(lines)]
+
+
+def test_line_dedup_matches_plain_python_and_keeps_columns_of_any_name(spark):
+    shared = made_up(30, 23, 10, 14)
+    pick = np.random.default_rng(5)
+    texts = [None, "", "\n\n"] + ["\n".join(pick.choice([*shared, "", " short ", shared[0].upper() + "\t"], 12)) for _ in range(60)]
+    names = ["doc_id", "text", "_dropped", "_text", "row", "positions", "a b.c", "n_lines"]
+    docs = spark.createDataFrame([(i, t, "p", "q", "r", "s", "u", "v") for i, t in enumerate(texts)], names)
+    got = line_dedup.drop_repeated_lines(docs).orderBy("doc_id")
+    assert got.columns == [*names, "n_dropped"]
+    for row, text, kept in zip(got.collect(), texts, plain_line_dedup(texts, 5), strict=True):
+        n = (text or "").count("\n") + 1
+        assert tuple(row) == (row["doc_id"], "\n".join(kept), "p", "q", "r", "s", "u", n, n - len(kept))
+
+
+def test_a_text_of_very_many_repeated_lines_is_handled_in_one_go(spark):
+    lines = [f"{i:06d} a line that several long documents have in common" for i in range(60_000)]
+    got = line_dedup.drop_repeated_lines(table(spark, ["\n".join([*lines, f"own {i}"]) for i in range(5)])).orderBy("doc_id").collect()
+    assert [(r["n_lines"], r["n_dropped"]) for r in got] == [(60_001, 60_000)] * 4 + [(60_001, 0)]
+    assert [r["text"] for r in got[:4]] == [f"own {i}" for i in range(4)]
+
+
 def test_exact_duplicates_keep_the_longest(spark):
     got = exact_dedup.exact_duplicates(table(spark, ["a b", "ab", "a  b", "a \n b", None, "", "x"]), filter_bits=1 << 15).orderBy("doc_id").collect()
     assert [(r["keep_id"], r["group_size"], r["kept"]) for r in got] == [(3, 4, False)] * 3 + [(3, 4, True), (4, 2, True), (4, 2, False), (6, 1, True)]
@@ -130,6 +162,12 @@ def test_bpe_equals_the_library_and_decodes_back(spark):
     assert [r["decoded"] for r in rows] == [t or "" for t in texts] and rows[0]["score"] == "x"
 
 
+def test_bpe_of_a_text_with_very_many_special_tokens(spark):
+    text = "a <|endoftext|>" * 30_000 + "the end"
+    got = bpe.encode_texts(table(spark, [text])).first()["token_ids"]
+    assert got == Tokenizer.from_str(bpe.vocabulary()).encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, tmp_path):
     texts = ODD_TEXTS + made_up(200, 6)
     token_files.write_tokens(table(spark, texts), str(tmp_path / "ids"))
