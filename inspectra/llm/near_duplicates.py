@@ -7,9 +7,11 @@ shingle are ever compared.
 
 Equal sets are one node from the start, and documents that share a prefix
 shingle meet in the group of that shingle's hub, its smallest member.  A group is
-cut into blocks of bounded size, every two blocks are compared once, and only a
-spanning forest of the links found leaves a comparison.  So no group of copies,
-however large, is gathered in one task or written out as pairs.
+cut into blocks of bounded size.  In a first round each block is compared together with
+one member that represents the whole group.  Members linked to it are linked to each other
+through it, so a second round compares two blocks only if one of them holds members that
+are not.  Only a spanning forest of the links found leaves a comparison.  So no group of
+copies, however large, is gathered in one task or written out as pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.llm import words
@@ -256,7 +258,7 @@ def _plausible(percent: int):
 def _compare(percent: int):
     """Links within each comparison; each blob is a set's shingles."""
 
-    def judge(_, names, blobs):
+    def judge(key, names, blobs):
         names, at = np.unique(np.array(names, np.int64), return_index=True)
         if len(names) < 2:
             return
@@ -267,17 +269,19 @@ def _compare(percent: int):
         np.fill_diagonal(linked, False)
         a, b = forest(names, linked)
         if len(a):
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key[0]] * len(a), pa.int64()), pa.array([key[1]] * len(a), pa.int32()), pa.array(a), pa.array(b)], names=["hub", "step", "a", "b"])
 
     return _grouped(judge)
 
 
-def _blocks(postings: DataFrame, percent: int) -> DataFrame:
-    """Comparisons that each set takes part in: ``(hub, step, low, high, name)``.
+def _members(postings: DataFrame, percent: int) -> DataFrame:
+    """Groups of sets to compare: ``(hub, step, name, size, blocks, chief)``.
 
     A set belongs to the hubs of its repeated prefix shingles.  Members of a hub
-    are cut by size into steps, of which only equal and neighbouring ones can link, and each
-    step into blocks by hash.
+    are cut by size into steps, of which only equal and neighbouring ones can link.
+    ``blocks`` says into how many blocks a group has to be cut, and ``chief`` is the member
+    that represents it.
     """
     keys = (
         postings.groupBy("key")
@@ -287,25 +291,60 @@ def _blocks(postings: DataFrame, percent: int) -> DataFrame:
     )
     # Positional filter: shingles before and after this one bound what the set can share with any other member.
     reach = F.least("position", "deepest") + F.least(F.col("size") - F.col("position"), F.col("rest"))
+    width = max(float(np.log(100 / percent)), 0.001) + 1e-9  # steps may be wider than needed, but not of width 0
     members = (
         rejoin(postings, keys, ["key"]).where(reach * 100 >= F.col("size") * percent)
         .groupBy("hub", "name").agg(F.first("size").alias("size"))
-        .withColumn("own", F.floor(F.log("size") / F.lit(float(np.log(100 / percent)) + 1e-9)).cast("int"))
+        .withColumn("own", F.floor(F.log("size") / F.lit(width)).cast("int"))
     )
     # Each set is in its own step, and in the one below to meet the sets there.
     members = stored(members.withColumn("step", F.explode(F.array("own", F.col("own") - 1))), "members")
-    cuts = (
+    groups = (
         members.groupBy("hub", "step")
-        .agg(F.count("*").alias("n"), F.sum("size").alias("total"), F.max("own").alias("top"), F.min("own").alias("bottom"))
+        .agg(F.count("*").alias("n"), F.sum("size").alias("total"), F.min("own").alias("bottom"), F.min("name").alias("chief"))
         .where((F.col("n") > 1) & (F.col("bottom") == F.col("step")))
-        .select("hub", "step", F.greatest(F.ceil(F.col("n") / BLOCK_DOCUMENTS), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+        .select("hub", "step", _blocks("n", "total").alias("blocks"), "chief")
     )
+    return rejoin(members, groups, ["hub", "step"]).select("hub", "step", "name", "size", "blocks", "chief")
+
+
+def _blocks(n: str, total: str) -> Column:
+    """Blocks needed for ``n`` sets of ``total`` shingles."""
+    return F.greatest(F.ceil(F.col(n) / BLOCK_DOCUMENTS), F.ceil(F.col(total) / BLOCK_SHINGLES)).cast("int")
+
+
+def _first_round(members: DataFrame) -> DataFrame:
+    """Comparisons ``(hub, step, low, high, name)`` of each block with itself and the member that represents the group."""
     block = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    # Documents of one block meet in every comparison of that block, so a block alone needs one only if it is the only one.
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    return members.withColumn("low", F.explode(F.when(F.col("name") == F.col("chief"), everywhere).otherwise(F.array(block)))).select(
+        "hub", "step", "low", F.col("low").alias("high"), "name")
+
+
+def _second_round(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Comparisons between blocks that the first round's ``links(hub, step, a, b)`` leave open.
+
+    The representative has the smallest name, so every member linked to it has it as its
+    smallest reachable one.  Members without such a link form open blocks, the others closed
+    ones; each open block meets all other blocks, and closed blocks don't meet each other.
+    """
+    cut = members.where("blocks > 1")
+    closed = links.select("hub", "step", F.col("a").alias("name"), F.col("b").alias("chief")).distinct().withColumn("linked", F.lit(True))
+    cut = cut.join(closed, ["hub", "step", "name", "chief"], "left").withColumn("open", F.col("linked").isNull() & (F.col("name") != F.col("chief")))
+    cut = stored(cut.select("hub", "step", "name", "size", "open"), "open-members")
+    side = lambda c, is_open: F.sum(F.when(F.col("open") == is_open, c).otherwise(0))
+    sizes = (
+        cut.groupBy("hub", "step")
+        .agg(side(F.lit(1), True).alias("n"), side(F.col("size"), True).alias("total"),
+             side(F.lit(1), False).alias("n_closed"), side(F.col("size"), False).alias("total_closed"))
+        .where("n > 0").select("hub", "step", _blocks("n", "total").alias("opened"), _blocks("n_closed", "total_closed").alias("closed"))
+    )
+    spread = F.xxhash64("name")
+    block = F.when(F.col("open"), F.pmod(spread, F.col("opened"))).otherwise(F.col("opened") + F.pmod(spread, F.col("closed"))).cast("int")
+    last = F.when(F.col("open"), F.col("opened") + F.col("closed")).otherwise(F.col("opened")) - 1
     return (
-        rejoin(members, cuts, ["hub", "step"]).withColumn("block", block).withColumn("other", other)
-        .where("blocks = 1 or block <> other")
+        rejoin(cut, sizes, ["hub", "step"]).withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .where("block <> other")
         .select("hub", "step", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "name")
     )
 
@@ -341,19 +380,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = nodes.where("name is not null").groupBy("name").agg(
         F.min("id").alias("least"), F.first(F.concat(F.unhex(F.lpad(F.hex("size"), 16, "0")), "parity")).alias("digest"))
     named = stored(named, "sets")
-    compared = stored(
-        _blocks(postings, percent).join(named, "name").select(*group, "name", "digest")
-        .repartition(*group).sortWithinPartitions(*group)
-        .mapInArrow(_plausible(percent), "hub long, step int, low int, high int, name long"),
-        "comparisons")
-    wanted = bitmap(compared, "name", BITS)
-    sets = source.mapInArrow(_emit_sets(words_per_shingle, wanted), "name long, shingles binary")
-    links = (
-        compared.join(sets, "name").select(*group, "name", "shingles")
-        .repartition(*group).sortWithinPartitions(*group)
-        .mapInArrow(_compare(percent), "a long, b long")
-    )
-    labels = connected_components(links)
+
+    def linked(comparisons: DataFrame) -> DataFrame:
+        compared = stored(
+            comparisons.join(named, "name").select(*group, "name", "digest")
+            .repartition(*group).sortWithinPartitions(*group)
+            .mapInArrow(_plausible(percent), "hub long, step int, low int, high int, name long"),
+            "comparisons")
+        wanted = bitmap(compared, "name", BITS)
+        sets = source.mapInArrow(_emit_sets(words_per_shingle, wanted), "name long, shingles binary")
+        return (
+            compared.join(sets, "name").select(*group, "name", "shingles")
+            .repartition(*group).sortWithinPartitions(*group)
+            .mapInArrow(_compare(percent), "hub long, step int, a long, b long")
+        )
+
+    members = _members(postings, percent)
+    links = stored(linked(_first_round(members)), "links")
+    rest = _second_round(members, links)
+    if not rest.isEmpty():
+        links = links.unionByName(linked(rest))
+    labels = connected_components(links.select("a", "b"))
 
     least = named.drop("digest")
     joined = least.join(labels, least["name"] == labels["node"]).select("name", "component", "least")

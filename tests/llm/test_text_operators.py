@@ -40,7 +40,9 @@ def words_of(text, pattern=r"[^\x20\x09-\x0D]+"):
     return re.findall(pattern, (text or "").translate(LOWER))
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize(("percent", "block"), [(80, 600), (80, 7), (100, 600)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, percent, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block)
     base = made_up(30, 1, 30, 80)
     texts = [None, "", " \n", "one two", "One  two", *base]
     draw = random.Random(2)
@@ -49,14 +51,18 @@ def test_near_duplicates_match_all_pairs(spark):
         for _ in range(draw.randint(0, 3)):
             words[draw.randrange(len(words))] = "changed"
         texts.append(" ".join(words))
+    for i in range(60):  # one large group that shares its passages, and a second family within it
+        words = (base[0] if i % 3 else " ".join(base[0].split(" ")[:20]) + " " + base[1]).split(" ")
+        words[-1 - i % 4] = f"other{i}"
+        texts.append(" ".join(words))
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := words_of(t)) else set() for t in texts]
     label = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if sets[a] and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = [new if x == old else x for x in label]
-    got = near_duplicates.near_duplicates(table(spark, texts)).orderBy("doc_id").collect()
+    got = near_duplicates.near_duplicates(table(spark, texts), percent=percent).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == [(i, len(sets[i]), label[i]) for i in range(len(texts))]
 
 
