@@ -135,6 +135,31 @@ def test_exact_duplicates_keep_the_longest(spark):
     assert got[0]["text_sha256"] == hashlib.sha256(b"ab").hexdigest()
 
 
+def test_exact_duplicates_match_plain_grouping(spark):
+    draw = random.Random(8)
+    texts = [*made_up(300, 31, 3, 6), None, "", " "]
+    rows = [(i, draw.choice(texts)) for i in range(500)]
+    rows = [(i, t.replace(" ", draw.choice([" ", "\n", "  "])) if t else t) for i, t in rows] + [(7, "same id"), (7, "same\tid"), (7, "same id")]
+    groups = defaultdict(list)
+    plain = lambda t: re.sub(r"[\x20\x09-\x0D]+", "", t or "")
+    for i, t in rows:
+        groups[plain(t)].append((-len(t or ""), i))
+    want = sorted((i, min(groups[plain(t)])[1], len(groups[plain(t)]), hashlib.sha256(plain(t).encode()).hexdigest()) for i, t in rows)
+    got = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["keep_id"], r["group_size"], r["text_sha256"]) for r in got) == want
+    assert all(r["kept"] == (r["doc_id"] == r["keep_id"]) for r in got if r["doc_id"] != 7)
+    same = hashlib.sha256(b"sameid").hexdigest()
+    assert sum(r["kept"] for r in got if r["text_sha256"] == same) in (1, 2)  # one of the two texts, of which one is there twice
+
+
+def test_only_rows_with_a_copy_are_suspects(spark):
+    digests = spark.range(40_000).select((F.col("id") % 39_000).cast("string").alias("digest"))
+    marked = exact_dedup.suspects_marked(digests, exact_dedup.filter_size(40_000)).where("suspect")
+    assert marked.where("cast(digest as int) < 1000").count() == 2000
+    assert marked.count() < 2000 + 0.1 * 40_000
+    assert [exact_dedup.filter_size(n) for n in (0, 1 << 20, (1 << 20) + 1, 10**12)] == [1 << 20, 1 << 24, 1 << 25, 1 << 29]
+
+
 def test_contamination_matches_a_search_of_all_windows(spark):
     items = [*made_up(8, 3, 14, 40), "short item only", "nine", None, "..."]
     texts = made_up(20, 4) + [None, "", f"so {items[0]} it goes", f"{items[1][:60]}", "A short, item: only here", items[2] + " " + items[2]]
