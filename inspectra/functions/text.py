@@ -6,6 +6,8 @@ and whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,10 +21,8 @@ WS_CLASS = (
 WS_RUN = WS_CLASS + "+"
 WS_ENDS = f"^{WS_RUN}|{WS_RUN}$"
 
-# Text that collapsing white space would change: any of the set but a blank, two blanks in a row, or a blank at an end.
-UNTIDY = (
-    r"[\t-\r\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|\A |  | \z"
-)
+# Anything but printable ASCII.  Text without it holds no white space but blanks.
+UNUSUAL = r"[^ -~]"
 
 # The same set as a plain string of characters, for trimming without a regex.
 WS_CHARS = "".join(
@@ -38,7 +38,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Date texts the feed carries: ISO day with an optional time, or M/d/yyyy.
 ISO_DAY_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-ISO_DATETIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?)?\z"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?)?\z"
 US_DAY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
@@ -72,6 +72,19 @@ def collapse_ws(c: str | Column) -> Column:
     return F.trim(squeeze_spaces(spaces_only(c)))
 
 
+def tidy_ws(c: str | Column) -> Column:
+    """The same as ``collapse_ws``, worked out only for text that it may change: a quick search passes the rest."""
+    c = _col(c)
+    doubtful = c.startswith(" ") | c.endswith(" ") | c.contains("  ") | c.rlike(UNUSUAL)
+    return F.when(doubtful, collapse_ws(c)).otherwise(c)
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """A digest of the values of ``columns``; only rows with equal values, NULL apart from every text, share it."""
+    values = F.array(*[F.col(c).cast("string") for c in columns])
+    return F.unhex(F.sha2(F.to_json(values), 256))
+
+
 def trim_spaces(c: str | Column) -> Column:
     """Trim ASCII spaces only, at both ends, as SQL's TRIM does."""
     return F.trim(_col(c))
@@ -91,7 +104,9 @@ def blank_to(c: str | Column, default: str) -> Column:
 
 def is_number(c: str | Column) -> Column:
     """True when the stripped text is a plain decimal number; NULL for NULL."""
-    return strip_ws(c).rlike(NUMBER_PATTERN)
+    c = _col(c)
+    # Most numbers have no white space to strip.
+    return c.rlike(NUMBER_PATTERN) | strip_ws(c).rlike(NUMBER_PATTERN)
 
 
 def to_double(c: str | Column) -> Column:
@@ -116,7 +131,7 @@ def feed_day(c: str | Column) -> Column:
     """
     c = _col(c)
     return F.when(
-        c.rlike(ISO_DAY_PREFIX), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+        c.rlike(ISO_DAY_PREFIX), F.substring(c, 1, 10).try_cast("date")
     ).when(c.rlike(US_DAY), F.try_to_date(c, "M/d/yyyy"))
 
 
@@ -129,10 +144,9 @@ def feed_date_text(c: str | Column) -> Column:
     parts, so the session time zone never shifts a wall-clock time.
     """
     c = _col(c)
-    day = F.regexp_extract(c, ISO_DATETIME, 1)
-    time = F.regexp_extract(c, ISO_DATETIME, 3)
-    iso = F.concat(day, F.lit(" "), F.when(time == "", F.lit("00:00:00")).otherwise(time))
-    iso_ok = c.rlike(ISO_DATETIME) & F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    day = F.substring(c, 1, 10)
+    iso = F.concat(day, F.lit(" "), F.when(F.length(c) > 10, F.substring(c, 12, 8)).otherwise("00:00:00"))
+    iso_ok = c.rlike(ISO_DATETIME) & day.try_cast("date").isNotNull()
     us = F.try_to_date(c, "M/d/yyyy")
     us_text = F.concat(F.date_format(us, "yyyy-MM-dd"), F.lit(" 00:00:00"))
     return F.when(iso_ok, iso).when(c.rlike(US_DAY) & us.isNotNull(), us_text)
@@ -173,4 +187,4 @@ def title_words(c: str | Column) -> Column:
     # result there, so only the remaining values take the slow path.
     c = _col(c)
     fast = (F.instr(c, "'") == 0) & (F.length(c) == F.octet_length(c))
-    return F.when(fast, F.initcap(collapse_ws(c))).otherwise(slow)
+    return F.when(fast, F.initcap(tidy_ws(c))).otherwise(slow)

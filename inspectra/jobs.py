@@ -99,7 +99,7 @@ def drop_nulls(spark: SparkSession, base: str) -> DataFrame:
 
 def remove_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The first of each group of rows repeated within one file."""
-    return cleaning.remove_duplicates(_feed(spark, base)).select("_seq", "_file")
+    return cleaning.remove_duplicates(_feed(spark, base), places_only=True).select("_seq", "_file")
 
 
 def typed_feed(spark: SparkSession, base: str) -> DataFrame:

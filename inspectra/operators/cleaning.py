@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inspectra.functions.text import (
-    UNTIDY,
     collapse_ws,
     feed_date_text,
     is_number,
     normalized_date_text,
+    row_digest,
     strip_ws,
+    tidy_ws,
     title_words,
     to_double,
 )
@@ -282,6 +283,7 @@ def remove_duplicates(
     subset: Sequence[str] | None = None,
     file_col: str = FILE_COL,
     seq_col: str = SEQ_COL,
+    places_only: bool = False,
 ) -> DataFrame:
     """Drop rows repeated within one file, keeping the first (smallest ``_seq``).
 
@@ -290,8 +292,14 @@ def remove_duplicates(
     map-side partial step, so exact copies collapse before the shuffle and a
     hot establishment never lands whole in one task.  With a subset the
     first row per key is taken by ``min`` over ``(_seq, row)``.
+
+    With ``places_only``, only the file and place of each kept row are returned.  Rows are then
+    compared by digest, so that their text is not shuffled.
     """
     data = [c for c in df.columns if c not in (file_col, seq_col)]
+    if places_only:
+        key = row_digest(subset or data).alias("_row")
+        return df.groupBy(file_col, key).agg(F.min(seq_col).alias(seq_col)).select(file_col, seq_col)
     if subset is None:
         return df.groupBy(file_col, *data).agg(F.min(seq_col).alias(seq_col)).select(*df.columns)
     rest = [c for c in data if c not in subset]
@@ -332,13 +340,10 @@ def clean_text(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS, columns: Iter
     cols, token_list = _string_columns(df, columns), list(tokens)
     longest = max(len(t) for t in token_list)
 
-    def tidy(v: Column) -> Column:
-        return F.when(v.rlike(UNTIDY), collapse_ws(v)).otherwise(v)
-
     def keep(v: Column) -> Column:
         return F.when(~((F.length(v) <= longest) & F.lower(v).isin(token_list)), v)
 
-    out = _each(df, cols, tidy, keep)
+    out = _each(df, cols, tidy_ws, keep)
     renamed = [n.strip() for n in out.columns]
     return out.toDF(*renamed) if renamed != out.columns else out
 

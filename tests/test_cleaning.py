@@ -157,6 +157,18 @@ def test_remove_duplicates_within_files_only(spark):
     assert sorted(r["_seq"] for r in out.collect()) == [2, 7, 9]
 
 
+def test_places_of_first_rows_keep_null_blank_and_neighbouring_columns_apart(spark):
+    rows = [
+        {"camis": "1", "dba": "23", "_seq": 1},
+        {"camis": "12", "dba": "3", "_seq": 2},
+        {"camis": "12", "dba": "3", "_seq": 3},
+        {"camis": "", "dba": None, "_seq": 4},
+        {"camis": None, "dba": "", "_seq": 5},
+    ]
+    out = cleaning.remove_duplicates(feed_rows(spark, rows), places_only=True)
+    assert sorted(r["_seq"] for r in out.collect()) == [1, 2, 4, 5]
+
+
 def test_remove_duplicates_with_subset_keeps_first_row_whole(spark):
     rows = [
         {"camis": "1", "dba": "late", "_seq": 3},
