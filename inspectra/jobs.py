@@ -445,8 +445,8 @@ def fetch_window_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def window_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Write the raw feed as one header CSV per window file and read every file back by header."""
-    root = f"{new_work_dir(spark, 'windows')}/raw"
-    csv_files.write_window_csv(_feed(spark, base), root)
+    root, feed = f"{new_work_dir(spark, 'windows')}/raw", _feed(spark, base)
+    csv_files.write_window_csv(feed, root, partitions=csv_files.parts_for(feed))
     return csv_files.read_window_csv(spark, root)
 
 
@@ -471,8 +471,8 @@ LOAD_TIME = LISTING_TIME
 
 def _land_raw(spark: SparkSession, base: str, work: str) -> str:
     """The raw bucket of one run: each window of the feed as a header CSV."""
-    root = f"{work}/raw"
-    csv_files.write_window_csv(_feed(spark, base), root)
+    root, feed = f"{work}/raw", _feed(spark, base)
+    csv_files.write_window_csv(feed, root, partitions=csv_files.parts_for(feed))
     return root
 
 

@@ -1,11 +1,12 @@
 """Window CSV files: the raw and clean batches exchanged between pipeline stages.
 
 A window is stored as one CSV dataset with a header, under a folder named
-by the window (``<root>/_file=<window name>/part-*.csv``).  Rows are range
+by the window (``<root>/_file=<window name>/part-*.csv.gz``).  Rows are range
 partitioned on ``(_file, _seq)`` and sorted, so a window's parts hold
 consecutive ``_seq`` ranges in part order: read in order they are the
 window file in fetch order, and a huge window is written by several tasks
-instead of one.  Writing uses dynamic partition overwrite, so rewriting a
+instead of one.  Parts are compressed (``.csv.gz``), which Spark and most CSV
+readers take as they are.  Writing uses dynamic partition overwrite, so rewriting a
 window replaces it and leaves the others alone.
 
 Values are fully quoted with doubled-quote escapes and no white-space
@@ -35,8 +36,12 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "lineSep": "\n",
+    "compression": "gzip",
 }
 
+# Rows of one part file at most, about; a task sorts so many rows in 250 MB.
+PART_ROWS = 250_000
+
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -50,6 +55,11 @@ READ_OPTIONS = {
 }
 
 
+def parts_for(rows: DataFrame) -> int:
+    """Tasks that write ``rows`` (stored ones, as they are counted): more for more rows, so that a task's memory does not grow."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // PART_ROWS))
+
+
 def write_window_csv(
     df: DataFrame,
     root: str,

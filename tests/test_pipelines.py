@@ -36,6 +36,17 @@ def test_window_csv_round_trip_keeps_awkward_text(spark):
     assert back == {i: (None if v == "" else v) for i, v in enumerate(awkward)}
 
 
+def test_windows_are_written_compressed_by_more_tasks_for_more_rows(spark, monkeypatch):
+    root = scratch() + "/raw"
+    rows = feed_of(spark, [{"camis": str(i), "_file": "w.csv", "_seq": i} for i in range(40)])
+    monkeypatch.setattr(csv_files, "PART_ROWS", 2)
+    assert csv_files.parts_for(rows) == 20
+    csv_files.write_window_csv(rows, root, partitions=20)
+    files = csv_files.window_files(spark, root)
+    assert len(files) > 8 and all(path.endswith(".csv.gz") for path in files)
+    assert csv_files.read_window_csv(spark, root).count() == 40
+
+
 def test_window_csv_rewrite_replaces_only_that_window(spark):
     root = scratch() + "/raw"
     csv_files.write_window_csv(feed_of(spark, [{"dba": "old", "_file": "w1.csv"}, {"dba": "keep", "_file": "w2.csv"}]), root)
