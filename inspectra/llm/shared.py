@@ -7,33 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inspectra.session import new_work_dir
+from inspectra.session import stored as stored
 
 #: Bits of one bitmap row, as Spark's bitmap functions lay them out.
 ROW_BITS = 32768
 
 
-#: Spark's setting that deletes the shuffle files of a query as soon as it has ended.
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back.
-
-    Later jobs start from the files, so losing an executor costs no more than
-    the tasks it was running, and the shuffle files of the write, which nothing
-    needs any more, are deleted at its end.
-    """
-    spark, path = df.sparkSession, new_work_dir(df.sparkSession, label)
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def bitmap(keys: DataFrame, key: str, bits: int) -> np.ndarray:
     """Bit set over ``bits`` positions with the low bits of every 64-bit key set.
 

@@ -14,11 +14,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inspectra.functions.text import feed_day
+from inspectra.functions.text import feed_day, row_digest
 from inspectra.operators import cleaning
 from inspectra.schema import FEED_COLUMNS, FILE_COL, SEQ_COL
-from inspectra.session import checkpoint_root
-from inspectra.sources.csv_files import file_headers, read_csv_by_header, window_names, write_window_csv
+from inspectra.session import checkpoint_root, stored
+from inspectra.sources.csv_files import file_headers, parts_for, read_csv_by_header, window_names, write_window_csv
 
 MALFORMED = "_malformed"
 LOG = logging.getLogger(__name__)
@@ -146,9 +146,10 @@ def clean_every_file(feed: DataFrame, listed: DataFrame, clean_root: str) -> Dat
     rule = F.when(~cleaning.type_check(rows), "type").when(F.col("camis").isNull() | F.col("dba").isNull(), "key")
     tagged = cleaning.validated_dates(rows.withColumn("_dropped", rule))
     data = [c for c in tagged.columns if c not in (FILE_COL, SEQ_COL)]
-    groups = tagged.groupBy(FILE_COL, *data).agg(F.min(SEQ_COL).alias(SEQ_COL), F.count(F.lit(1)).alias("_copies")).checkpoint()
+    groups = tagged.groupBy(FILE_COL, *data).agg(F.min(SEQ_COL).alias(SEQ_COL), F.count(F.lit(1)).alias("_copies"))
+    groups = stored(groups, "cleaned", parts_for(feed))
     kept = groups.where("_dropped is null")
-    write_window_csv(kept.withColumns({c: F.col(c).cast("string") for c in FEED_COLUMNS}), clean_root)
+    write_window_csv(kept.withColumns({c: F.col(c).cast("string") for c in FEED_COLUMNS}), clean_root, partitions=parts_for(groups))
     total = lambda which, rows: F.coalesce(F.sum(F.when(which, rows)), F.lit(0))
     is_kept = F.col("_dropped").isNull()
     counts = groups.groupBy(F.col(FILE_COL).alias("name")).agg(

@@ -5,7 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Spark's setting that deletes the shuffle files of a query as soon as it has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,3 +34,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A folder name, unique to this run, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str, partitions: int | None = None) -> DataFrame:
+    """Write a table to the shared checkpoint folder and read it back.
+
+    Later jobs start from the files, so losing an executor costs no more than
+    the tasks it was running, and the shuffle files of the write, which nothing
+    needs any more, are deleted at its end.  ``partitions`` is the number of tasks
+    after each shuffle of the write, if not the session's.
+    """
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, label)
+    wanted = {_CLEANUP: "true"} | ({_PARTITIONS: str(partitions)} if partitions else {})
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        df.write.parquet(path)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    return spark.read.schema(df.schema).parquet(path)
