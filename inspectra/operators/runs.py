@@ -93,8 +93,10 @@ def clean_raw_files(
     parsed = parse_raw_files(spark, raw_root, names)
     report = raw_file_report(spark, raw_root, parsed, names)
     good = report.filter(F.col("status") == "ok").select(F.col("file").alias(FILE_COL))
-    clean = cleaning.clean_pipeline(parsed.drop(MALFORMED).join(good, FILE_COL, "left_semi"))
-    write_window_csv(clean.withColumns({c: F.col(c).cast("string") for c in FEED_COLUMNS}), clean_root)
+    raw = parsed.drop(MALFORMED).join(good, FILE_COL, "left_semi")
+    parts = parts_for(parsed)
+    clean = stored(cleaning.clean_pipeline(raw), "cleaned", parts)
+    write_window_csv(clean.withColumns({c: F.col(c).cast("string") for c in FEED_COLUMNS}), clean_root, partitions=parts)
     return report
 
 
