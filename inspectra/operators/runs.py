@@ -1,6 +1,6 @@
 """Batch runs over raw window files: per-file outcomes, cleaning, and the audit of removed rows.
 
-Raw files are parsed once, each by its own header, into a checkpoint that both
+Raw files are parsed once, each by its own header, into a stored table that both
 the report and the cleaning read.  Files that cannot be parsed are reported with their error and
 withheld from the clean output; the others are cleaned together.
 """
@@ -26,10 +26,9 @@ LOG = logging.getLogger(__name__)
 
 def parse_raw_files(spark: SparkSession, root: str, names: Collection[str] | None = None) -> DataFrame:
     """Raw rows (of the windows in ``names``) in the feed's layout, with their window, place and, if malformed, their text; parsed once."""
-    checkpoint_root(spark)
     rows = read_csv_by_header(spark, root, malformed_col=MALFORMED, names=names)
     place = F.coalesce(F.col(SEQ_COL).try_cast("long"), F.col("_row")) if SEQ_COL in rows.columns else F.col("_row")
-    return cleaning.enforce_column_layout(rows.withColumn(SEQ_COL, place), keep=(FILE_COL, SEQ_COL, MALFORMED)).checkpoint()
+    return stored(cleaning.enforce_column_layout(rows.withColumn(SEQ_COL, place), keep=(FILE_COL, SEQ_COL, MALFORMED)), "parsed")
 
 
 def raw_file_report(
@@ -42,6 +41,7 @@ def raw_file_report(
     A window stored as several part files fails if any part does.  ``parsed`` saves parsing again; ``names`` limits the
     report to these windows, and no other file is opened.
     """
+    checkpoint_root(spark)
     parsed = parse_raw_files(spark, root, names) if parsed is None else parsed
     found = parsed.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(MALFORMED).isNotNull()).alias("_bad"))
     headed = file_headers(spark, root, names).where("header != ''").select(FILE_COL).distinct().withColumn("_headed", F.lit(True))
