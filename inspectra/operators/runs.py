@@ -107,13 +107,16 @@ def cleaning_audit(feed: DataFrame, cursor: dt.date) -> DataFrame:
     pipeline order (the cursor filter applies to the cleaned rows).  All
     three come from one aggregate over the within-file duplicate groups:
     a group's size counts its rows, a NULL key removes the whole group, and
-    each surviving group is one deduplicated row.
+    each surviving group is one deduplicated row.  Groups are told apart by a digest
+    of their rows, so that no text is shuffled.
     """
     checked = cleaning.before_key_check(feed)
     data = [c for c in checked.columns if c not in (FILE_COL, SEQ_COL)]
-    groups = checked.groupBy(FILE_COL, *data).agg(F.count(F.lit(1)).alias("_c"))
     missing = F.col("camis").isNull() | F.col("dba").isNull()
     stale = ~F.coalesce(feed_day("record_date") > F.lit(cursor), F.lit(False))
+    rows = checked.select(FILE_COL, row_digest(data).alias("_row"), missing.alias("_missing"), stale.alias("_stale"))
+    groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_c"))
+    missing, stale = F.col("_missing"), F.col("_stale")
     j = groups.agg(
         F.sum("_c").alias("n0"),
         F.coalesce(F.sum(F.when(missing, F.col("_c"))), F.lit(0)).alias("r1"),
