@@ -36,9 +36,8 @@ def refresh_restaurants(restaurants: DataFrame, clean: DataFrame, load_time: str
     ``new``, ``updated`` or ``unchanged``; new rows get both time stamps, updated ones only ``updated_at``.
     Refreshing the result again with the same rows changes nothing.
     """
-    typed = clean.where(F.col("camis").isNotNull()).withColumns(
+    newest = newest_per_key(clean.where(F.col("camis").isNotNull()), ["camis"], DETAILS).withColumns(
         {c: canonical_code(c) for c in NUMERIC_CODE_COLUMNS} | {c: stored_coordinate(c) for c in ("latitude", "longitude")})
-    newest = newest_per_key(typed, ["camis"], DETAILS)
     old, new = restaurants.withColumn("_stored", F.lit(True)).alias("old"), newest.alias("new")
     value = {c: F.coalesce(F.col(f"new.{c}"), F.col(f"old.{c}")) for c in DETAILS}
     same = F.lit(True)
