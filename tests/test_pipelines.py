@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import tempfile
 
@@ -155,6 +156,23 @@ def test_load_is_repeatable_and_keys_stay_unique(spark, sf0001):
         assert rep[rule] == 0
 
 
+def test_only_rows_after_the_cursor_are_cleaned(spark, sf0001, monkeypatch):
+    # Made-up dates, some padded or unreadable on purpose.
+    dates = ["2024-07-01T06:00:00.000", " 2024-07-02 ", "7/3/2024", "2024-06-30", "2024-07-04 later", "2024-13-01", "N/A", None]
+    feed = feed_of(spark, [{"camis": str(i), "dba": "X", "record_date": d} for i, d in enumerate([*dates, dates[1]])])
+    cursor = dt.date(2024, 6, 30)
+    late = lambda rows: sorted(r["camis"] for r in rows.collect())
+    after = incremental.incremental_filter(cleaning.clean_pipeline(feed), cursor)
+    assert late(loading.published_after(feed, cursor)) == late(after) == ["0", "1", "2", "8"]
+
+    cleaned, clean = [], cleaning.clean_pipeline
+    monkeypatch.setattr(cleaning, "clean_pipeline", lambda rows: cleaned.append(late(rows)) or clean(rows))
+    s = _small_store(spark, sf0001)
+    monkeypatch.setattr(incremental, "read_cursor", lambda *_: cursor)
+    assert loading.clean_and_load(s, feed, "2026-01-02T06:00:00Z").offered["restaurants"] == 4
+    assert cleaned == [["0", "1", "2", "8"]]
+
+
 def test_file_by_file_loading_equals_one_batch(spark, sf0001):
     feed = read_table(spark, sf0001, "inspection_feed")
     whole = _small_store(spark, sf0001)
