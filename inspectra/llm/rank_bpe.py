@@ -28,8 +28,12 @@ from inspectra.llm.shared import documents, quoted, with_derived
 
 #: Contractions, words, numbers and signs with the blank before them, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same pieces of text that is all ASCII, in a form that the faster ``re`` reads.
+ASCII_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 #: Pieces remembered with their ids, and the most characters of such a piece; a full memory is emptied.
 REMEMBERED, SHORT = 300_000, 100
+#: Bytes of the longest piece that is merged step by step, which is faster for short ones.
+BRIEF = 32
 #: Pairs of neighbours remembered; a full memory is emptied.
 PAIRS = 1 << 19
 #: Bytes of text in one output batch, which always holds whole texts.
@@ -65,6 +69,7 @@ class RankCodec:
             self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self.automaton.make_automaton()
         self.pattern = regex.compile(pattern)
+        self.ascii_pattern = re.compile(ASCII_PATTERN) if pattern == PATTERN else self.pattern
         self.stand_ins = _stand_ins()
         odd = np.array(sorted(self.stand_ins), np.int64)
         runs = np.split(odd, np.flatnonzero(np.diff(odd) > 1) + 1) if len(odd) else []
@@ -75,7 +80,9 @@ class RankCodec:
 
     def pieces(self, text: str) -> list[str]:
         """Matches of the split pattern in a text."""
-        if text.isascii() or not self.odd.search(text):
+        if text.isascii():
+            return self.ascii_pattern.findall(text)
+        if not self.odd.search(text):
             return self.pattern.findall(text)
         return [text[slice(*match.span())] for match in self.pattern.finditer(text.translate(self.stand_ins))]
 
@@ -104,10 +111,27 @@ class RankCodec:
         text = self.tokens[token]
         return next((self.ranks[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ranks), None)
 
+    def _merged(self, piece: bytes) -> list[int]:
+        """Token ids of one piece by merging its bytes by rank, whose time grows with the square of its length."""
+        rank, none = self.ranks.get, len(self.lengths)
+        parts = [piece[i : i + 1] for i in range(len(piece))]
+        merges = [rank(piece[i : i + 2], none) for i in range(len(piece) - 1)]
+        while merges and (lowest := min(merges)) < none:
+            i = merges.index(lowest)
+            parts[i] += parts.pop(i + 1)
+            del merges[i]
+            if i < len(merges):
+                merges[i] = rank(parts[i] + parts[i + 1], none)
+            if i:
+                merges[i - 1] = rank(parts[i - 1] + parts[i], none)
+        return [self.ranks[part] for part in parts]
+
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece, in time linear in its length."""
         if piece in self.ranks:
             return [self.ranks[piece]]
+        if len(piece) <= BRIEF:
+            return self._merged(piece)
         longest = [0] * len(piece)
         for end, (length, token) in self.automaton.iter(piece.decode("latin-1")):
             longest[end + 1 - length] = token  # ends ascend, so the longest comes last

@@ -40,6 +40,15 @@ def test_ids_are_those_of_the_library(codec):
         assert b"".join(codec.tokens[i] for i in ids) == text.encode()
 
 
+def test_short_ways_give_the_same_pieces_and_ids(codec, monkeypatch):
+    texts = [text.encode("ascii", "ignore").decode() for text in odd_texts(codec)]
+    assert [codec.ascii_pattern.findall(text) for text in texts] == [codec.pattern.findall(text) for text in texts]
+    pieces = [piece.encode() for text in odd_texts(codec, 500) for piece in codec.pieces(text)]
+    merged = [codec.encode_piece(piece) for piece in pieces]
+    monkeypatch.setattr(rank_bpe, "BRIEF", 0)
+    assert merged == [codec.encode_piece(piece) for piece in pieces]
+
+
 def test_time_grows_with_length_only(codec):
     piece = "ab" * 100_000  # a single piece
     assert b"".join(codec.tokens[i] for i in codec.encode_piece(piece.encode())) == piece.encode()
